@@ -121,17 +121,22 @@ clean_articulo AS (
         FROM articulo)
   WHERE rn = 1 AND nom IS NOT NULL AND cat IS NOT NULL)"""
 
-CLEAN_SALES_CTE = """
-clean_venta AS (
+def clean_sales_cte(name: str = "clean_venta", source: str = "venta") -> str:
+    """CTE cleaning a sales snapshot ``source`` (columns v_id, t_id, v_dt, total) into ``name``."""
+    return f"""
+{name} AS (
   SELECT trim(v_id, ' ') AS v_id, trim(t_id, ' ') AS t_id, v_dt AS fecha,
          CASE WHEN total >= 0 THEN total END AS total
   FROM (SELECT *, row_number() OVER (
           PARTITION BY v_id
           ORDER BY CASE WHEN t_id IS NOT NULL AND v_dt IS NOT NULL THEN 0 ELSE 1 END,
                    t_id ASC NULLS LAST, v_dt ASC NULLS LAST, total ASC NULLS LAST) AS rn
-        FROM venta)
+        FROM {source})
   WHERE rn = 1 AND t_id IS NOT NULL AND v_dt IS NOT NULL)"""
 
+
+CLEAN_SALES_CTE = clean_sales_cte()
+
 CLEAN_SALE_LINES_CTE = """
 clean_detalle AS (
   SELECT trim(det_id, ' ') AS det_id, trim(v_id, ' ') AS v_id, trim(art_id, ' ') AS art_id,
