@@ -1,24 +1,147 @@
-"""Writing the trusted layer."""
+"""Writing the trusted and analytic layers, and the daily run over them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import json
 
-from retail_lake.functions.text import month_of
-from retail_lake.sources.parquet import partitioned_parquet_sink
-from retail_lake.specs import TRUSTED_SALE_SCHEMA
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retail_lake.functions.text import month_of
+from retail_lake.operators.cleaning import clean_table
+from retail_lake.plans.ingest import apply_extract_runs
+from retail_lake.plans.reports import store_sales_report_of
+from retail_lake.sources import fs
+from retail_lake.sources.catalog import catalog_register as register_table
+from retail_lake.sources.catalog import warehouse_load as load_table
+from retail_lake.sources.csv import SnapshotMissing, dated_snapshot_scan
+from retail_lake.sources.parquet import parquet_overwrite_sink, partitioned_parquet_sink
+from retail_lake.specs import ARTICLES, SALE_LINES, SALES, STORES, TRUSTED_SALE_SCHEMA, TableSpec
+
 TRUSTED_SALES_BY_MONTH_SCHEMA = T.StructType(
     list(TRUSTED_SALE_SCHEMA.fields) + [T.StructField("month", T.StringType(), True)]
 )
+REPORT_TABLE = "reporte_ventas_tienda"
 
 
 def write_trusted_sales_by_month(clean_sales: DataFrame, path: str) -> DataFrame:
     """Write clean sales partitioned by month of fecha ('yyyy-MM'), replacing the table,
     and return the table read back (partition values read as text)."""
     partitioned_parquet_sink(clean_sales.withColumn("month", month_of("fecha")), path, ["month"])
-    spark = clean_sales.sparkSession
-    return spark.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(path)
+    return clean_sales.sparkSession.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(path)
+
+
+def sales_partition_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the trusted sales partitioned by month and list the partitions with their rows."""
+    from retail_lake.plans import trusted
+
+    path = f"{fs.work_dir(spark, 'trusted')}/ventas"
+    table = write_trusted_sales_by_month(trusted.clean_sales(spark, raw_dir), path)
+    return table.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def catalog_register(spark: SparkSession, raw_dir: str, table: str = "ventas") -> DataFrame:
+    """Register the month-partitioned trusted sales as a catalog table; rows per month by name."""
+    from retail_lake.plans import trusted
+
+    path = f"{fs.work_dir(spark, 'trusted')}/ventas"
+    write_trusted_sales_by_month(trusted.clean_sales(spark, raw_dir), path)
+    register_table(spark, table, path, TRUSTED_SALES_BY_MONTH_SCHEMA, ["month"])
+    return spark.table(table).groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the store sales report into the warehouse table and read it back."""
+    from retail_lake.plans import reports
+
+    path = f"{fs.work_dir(spark, 'warehouse')}/{REPORT_TABLE}"
+    loaded, _ = load_table(reports.store_sales_report(spark, raw_dir), REPORT_TABLE, path)
+    return loaded
+
+
+# ------------------------------------------------------------------ daily run
+
+_STEPS = (STORES, ARTICLES, SALES, SALE_LINES)
+
+
+def _marker(lake_root: str, run_date: dt.date, step: str) -> str:
+    return f"{lake_root.rstrip('/')}/_runs/{run_date.isoformat()}/{step}.json"
+
+
+def _clean_and_write(spark: SparkSession, raw_root: str, lake_root: str, spec: TableSpec,
+                     run_date: dt.date) -> tuple[int, int]:
+    raw = dated_snapshot_scan(spark, raw_root, spec, run_date)
+    seen_in = Observation(f"in_{spec.name}_{fs.unique_name('o')[-8:]}")
+    seen_out = Observation(f"out_{spec.name}_{fs.unique_name('o')[-8:]}")
+    raw = raw.observe(seen_in, F.count(F.lit(1)).alias("n"))
+    clean = clean_table(raw, spec).observe(seen_out, F.count(F.lit(1)).alias("n"))
+    path = f"{lake_root.rstrip('/')}/trusted/{spec.trusted_name}"
+    if spec is SALES:
+        partitioned_parquet_sink(clean.withColumn("month", month_of("fecha")), path, ["month"])
+    else:
+        parquet_overwrite_sink(clean, path)
+    return int(seen_in.get["n"]), int(seen_out.get["n"])
+
+
+def daily_lake_run(
+    spark: SparkSession, raw_root: str, lake_root: str, run_date: dt.date, extracts: DataFrame
+) -> DataFrame:
+    """One run date end to end: ingest sales, clean the four tables, build the store report.
+
+    Returns rows read and written per dataset.  Each completed step leaves a
+    marker with its counts, so a restart re-runs only the steps not completed.
+    A table whose raw snapshot is missing fails clearly and its trusted data is
+    left untouched; the other tables still run, and the job raises at the end.
+    """
+    apply_extract_runs(spark, extracts, raw_root, SALES, run_date)
+    counts: dict[str, tuple[int, int]] = {}
+    missing: list[str] = []
+    for spec in _STEPS:
+        marker = _marker(lake_root, run_date, spec.name)
+        saved = fs.read_text(spark, marker)
+        if saved:
+            counts[spec.name] = tuple(json.loads(saved))
+            continue
+        try:
+            counts[spec.name] = _clean_and_write(spark, raw_root, lake_root, spec, run_date)
+        except SnapshotMissing as e:
+            missing.append(str(e))
+            continue
+        fs.write_text(spark, marker, json.dumps(counts[spec.name]))
+
+    if "venta" in counts and "tienda" in counts:
+        marker = _marker(lake_root, run_date, REPORT_TABLE)
+        saved = fs.read_text(spark, marker)
+        if saved:
+            counts[REPORT_TABLE] = tuple(json.loads(saved))
+        else:
+            trusted_root = f"{lake_root.rstrip('/')}/trusted"
+            sales = spark.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(f"{trusted_root}/{SALES.trusted_name}")
+            stores = spark.read.parquet(f"{trusted_root}/{STORES.trusted_name}")
+            seen = Observation(f"report_in_{fs.unique_name('o')[-8:]}")
+            sales = sales.drop("month").observe(seen, F.count(F.lit(1)).alias("n"))
+            report = store_sales_report_of(sales, stores)
+            out = Observation(f"report_out_{fs.unique_name('o')[-8:]}")
+            parquet_overwrite_sink(
+                report.observe(out, F.count(F.lit(1)).alias("n")), f"{lake_root.rstrip('/')}/analytic/{REPORT_TABLE}"
+            )
+            counts[REPORT_TABLE] = (int(seen.get["n"]), int(out.get["n"]))
+            fs.write_text(spark, marker, json.dumps(counts[REPORT_TABLE]))
+    if missing:
+        raise SnapshotMissing("; ".join(missing))
+    rows = [(name, int(c[0]), int(c[1])) for name, c in counts.items()]
+    return spark.createDataFrame(rows, "dataset string, rows_in bigint, rows_out bigint")
+
+
+def _month_counts_sql() -> str:
+    from retail_lake.plans.trusted import with_clean
+
+    return with_clean(
+        "SELECT strftime(fecha, '%Y-%m') AS month, count(*) AS n_rows FROM clean_venta GROUP BY 1", "clean_venta"
+    )
 
 
+SALES_PARTITION_BY_MONTH_SQL = _month_counts_sql()
+CATALOG_REGISTER_SQL = SALES_PARTITION_BY_MONTH_SQL

@@ -131,20 +131,6 @@ WHERE rn = 1"""
 MERGE_DISTINCT_SQL = f"""
 SELECT DISTINCT * FROM (SELECT {_SALE_COLS_SQL} FROM venta UNION ALL SELECT {_SALE_COLS_SQL} FROM ext_venta) u"""
 
-INGEST_SALES_SNAPSHOT_SQL = f"""
-SELECT {_SALE_COLS_SQL} FROM (
-  SELECT *, row_number() OVER (PARTITION BY v_id
-    ORDER BY prio DESC NULLS LAST, t_id ASC NULLS LAST, v_dt ASC NULLS LAST, total ASC NULLS LAST) AS rn
-  FROM (SELECT {_SALE_COLS_SQL}, CAST(NULL AS BIGINT) AS prio FROM venta
-        UNION ALL SELECT {_SALE_COLS_SQL}, ext_id FROM ext_venta
-        WHERE CAST(ext_ts AS DATE) = DATE '2025-01-06') u) r
-WHERE rn = 1"""
-
-INGEST_KEYLESS_SNAPSHOT_SQL = f"""
-SELECT DISTINCT * FROM (
-  SELECT {_SALE_COLS_SQL} FROM venta
-  UNION ALL SELECT {_SALE_COLS_SQL} FROM ext_venta WHERE CAST(ext_ts AS DATE) = DATE '2025-01-06') u"""
-
 SKIP_IF_EMPTY_SQL = """
 SELECT r.range AS ext_id, coalesce(c.n, 0) AS n_rows, coalesce(c.n, 0) > 0 AS written
 FROM range(101, 108) r LEFT JOIN (SELECT ext_id, count(*) AS n FROM ext_venta GROUP BY ext_id) c
