@@ -385,7 +385,7 @@ def rewrite_changed_partitions(after: DataFrame, changed: DataFrame, path: str)
     partitioned_parquet_sink(rows.select(*after.columns, "month"), path, ["month"], dynamic=True)
 
 
-# ----------------------------------------------------------------- reference SQL
+# ------------------------------------------------------- results stated in SQL
 
 CONTROL_CHECKS_SQL = with_clean("""
 , sk AS (SELECT DISTINCT trim(t_id, ' ') AS k FROM clean_tienda WHERE t_id IS NOT NULL),

@@ -349,7 +349,7 @@ def article_stock_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     return article_stock_value_of(trusted.clean_articles(spark, raw_dir))
 
 
-# Reference SQL (DuckDB dialect) for the reports, over views named after the raw tables.
+# The same results in SQL (DuckDB dialect) for the reports, over views named after the raw tables.
 
 
 _UNIQUE_PARENTS = """,

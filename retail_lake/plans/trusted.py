@@ -94,7 +94,7 @@ def sort_by_key(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) stating what the cleaning jobs return, over
+# SQL (DuckDB dialect) stating what the cleaning jobs return, over
 # views named after the raw tables.  Each CTE body below defines one clean table.
 
 CLEAN_STORES_CTE = """
