@@ -99,6 +99,12 @@ def read_sales_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ hourly revenue + late rows
 
+
+def hour_start(col: str):
+    """Start of the tumbling hour of a timestamp without time zone, staying without time zone."""
+    c = F.col(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
 WATERMARK_DELAY_SECONDS = 2 * 3600
 
 
@@ -145,7 +151,7 @@ def start_store_hourly_revenue(spark: SparkSession, landing_dir: str, checkpoint
         try:
             kept = tagged.filter(~F.col("late"))
             hourly = kept.groupBy(
-                strip_spaces("t_id").alias("t_id"), F.date_trunc("hour", "v_dt").alias("window_start")
+                strip_spaces("t_id").alias("t_id"), hour_start("v_dt").alias("window_start")
             ).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("total").alias("revenue"))
             _write_batch(hourly, f"{out}/hourly", batch_id)
             late = tagged.filter(F.col("late")).select(*SALE_COLS, "ext_id", "watermark")

@@ -89,3 +89,13 @@ def test_new_sales(spark, tmp_dir):
     out = _drive(spark, tmp_dir, lambda l, c, o: st.start_new_sales(spark, l, c, o, snap))
     got = {r.v_id: (r.first_ext_id, r.n_runs, r.n_rows) for r in st.read_new_sales(spark, out).collect()}
     assert got == {"V2": (101, 2, 3), "V3": (102, 1, 1), "V4": (102, 1, 1), "V5": (103, 1, 1), "V6": (103, 1, 1)}
+
+
+def test_hour_windows_ignore_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 1, 5, 13, 42, 7, 5),)], "v_dt timestamp_ntz")
+        assert df.select(st.hour_start("v_dt")).first()[0] == dt.datetime(2024, 1, 5, 13, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
