@@ -119,16 +119,22 @@ def sales_rejects_of(raw_sales: DataFrame) -> DataFrame:
     return ranked.select(reason.alias("reason"), *SALES.columns).filter(F.col("reason").isNotNull())
 
 
-def sales_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Quarantined raw sales rows with the reason each was dropped or changed."""
-    return sales_rejects_of(raw_table(spark, raw_dir, "venta"))
-
-
-def write_quarantine(rejects: DataFrame, trusted_path: str) -> str:
-    """Write rejected rows beside the trusted table, in ``<trusted_path>_rejects``."""
+def write_quarantine(rejects: DataFrame, trusted_path: str) -> DataFrame:
+    """Write rejected rows beside the trusted table, in ``<trusted_path>_rejects`` partitioned
+    by reason, replacing earlier rejects, and return them read back."""
     path = f"{trusted_path.rstrip('/')}_rejects"
     rejects.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return path
+    schema = "v_id string, t_id string, v_dt timestamp_ntz, total decimal(18,2), reason string"
+    return rejects.sparkSession.read.schema(schema).parquet(path).select("reason", *SALES.columns)
+
+
+def sales_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw sales rows that cleaning drops or changes, with the reason, written to the
+    quarantine folder beside the trusted sales table and read back from there."""
+    from retail_lake.sources import fs
+
+    trusted_path = f"{fs.work_dir(spark, 'trusted')}/{SALES.trusted_name}"
+    return write_quarantine(sales_rejects_of(raw_table(spark, raw_dir, "venta")), trusted_path)
 
 
 # --------------------------------------------------------------- value profile

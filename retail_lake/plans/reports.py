@@ -214,21 +214,33 @@ def enriched_sale_lines_of(lines: DataFrame, sales: DataFrame, stores: DataFrame
     )
 
 
+ENRICHED_COLUMNS = (
+    "det_id string, v_id string, art_id string, m_und string, cant decimal(18,3), sub_tot decimal(18,2), "
+    "t_id string, fecha timestamp_ntz, store_nom string, art_nom string, cat string, prec decimal(18,2)"
+)
+
+
+def write_enriched_sale_lines(df: DataFrame, path: str) -> DataFrame:
+    """Write the wide line table as Parquet partitioned by month of fecha (lines without a
+    sale go to the NULL month partition) and return it read back."""
+    from retail_lake.sources.parquet import partitioned_parquet_sink
+
+    partitioned_parquet_sink(df.withColumn("month", month_of("fecha")), path, ["month"])
+    back = df.sparkSession.read.schema(f"{ENRICHED_COLUMNS}, month string").parquet(path)
+    return back.select(*df.columns)
+
+
 def enriched_sale_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Wide line fact table for warehouse loading."""
-    return enriched_sale_lines_of(
+    """Wide line fact table for warehouse loading, written partitioned by month and read back."""
+    from retail_lake.sources import fs
+
+    df = enriched_sale_lines_of(
         trusted.clean_sale_lines(spark, raw_dir),
         trusted.clean_sales(spark, raw_dir),
         trusted.clean_stores(spark, raw_dir),
         trusted.clean_articles(spark, raw_dir),
     )
-
-
-def write_enriched_sale_lines(df: DataFrame, path: str) -> None:
-    """Write the wide line table as Parquet partitioned by month of fecha."""
-    from retail_lake.sources.parquet import partitioned_parquet_sink
-
-    partitioned_parquet_sink(df.withColumn("month", month_of("fecha")), path, ["month"])
+    return write_enriched_sale_lines(df, f"{fs.work_dir(spark, 'trusted')}/detalle_venta_enriquecido")
 
 
 # --------------------------------------------------------------- sales headers
