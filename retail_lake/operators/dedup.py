@@ -69,11 +69,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def sort_by_key(df: DataFrame, keys: Sequence[str], then_by: Sequence[str] | None = None) -> DataFrame:
-    """Global sort by key ascending with NULL keys last, ties by the other columns."""
+def sort_by_key(df: DataFrame, keys: Sequence[str], then_by: Sequence[str] | None = None,
+                seed: int = 17) -> DataFrame:
+    """Global sort by key ascending with NULL keys last, ties by the other columns.
+
+    Rows equal in every column are interchangeable, so a seeded random number
+    breaks their ties: range partitioning can then split a large group of
+    identical rows over several tasks instead of sorting it in one.
+    """
     if then_by is None:
         then_by = [c for c in df.columns if c not in set(keys)]
-    return df.orderBy(*ascending(list(keys) + list(then_by)))
+    return df.orderBy(*ascending(list(keys) + list(then_by)), F.rand(seed))
 
 
 def number_rows(sorted_df: DataFrame, pos_col: str = "pos") -> DataFrame:

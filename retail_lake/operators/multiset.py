@@ -35,3 +35,27 @@ def regression_diff(actual: DataFrame, baseline: DataFrame, cols: Sequence[str]
         *cols,
         F.abs(F.col("n_after") - F.col("n_before")).cast("long").alias("n"),
     )
+
+
+# Most copies of one row that a single task writes out; a larger group is cut
+# into chunks of this size that are spread over tasks before being expanded.
+EXPAND_CHUNK = 100_000
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Repeat each row ``count_col`` times (rows with a count of 0 vanish).
+
+    A row is first cut into chunks of at most ``chunk`` copies, the chunks are
+    spread round-robin over the partitions, and only then expanded, so a group
+    of copies holding a large share of the table is written by many tasks and
+    no task builds an array longer than ``chunk``.
+    """
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col)
+    pieces = df.filter(n > 0).withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long")))
+    ).withColumn("__k", F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * chunk))
+    spread = pieces.hint("rebalance")
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("__k").cast("int"))).alias("__one")).drop(
+        "__one"
+    )

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_lake.functions.digest import table_digest
-from retail_lake.functions.text import ascending, is_blank, is_padded, month_of, strip_spaces
+from retail_lake.functions.text import is_blank, is_padded, month_of, strip_spaces
 from retail_lake.operators.cleaning import clean_sales as clean_sales_frame
-from retail_lake.operators.dedup import completeness
+from retail_lake.operators.dedup import dedup_by_key
 from retail_lake.operators.joins import bounded_broadcast
-from retail_lake.operators.multiset import multiset_counts, regression_diff as multiset_regression_diff
+from retail_lake.operators.multiset import expand_counts, multiset_counts
+from retail_lake.operators.multiset import regression_diff as multiset_regression_diff
 from retail_lake.plans import reports, trusted
 from retail_lake.plans.merges import ingested_sales_snapshot
 from retail_lake.plans.raw import raw_table
@@ -103,20 +104,35 @@ def control_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sales_rejects_of(raw_sales: DataFrame) -> DataFrame:
     """Raw sale rows that cleaning drops or changes, with the reason.
 
-    Uses the same survivor order as the cleaning, in one window pass:
-    non-survivors are 'duplicate_key', a survivor lacking store or time is
-    'missing_required', and a kept survivor with a negative total is
-    'negative_total'.
+    The survivor of each key is chosen exactly as the cleaning does (one row
+    per key, limited on the map side), and raw rows are counted per distinct
+    content (combined on the map side), so neither a hot key nor a large group
+    of identical copies lands whole in one task.  Every copy that is not its
+    key's survivor is 'duplicate_key'; a survivor lacking store or time is
+    'missing_required'; a kept survivor with a negative total is
+    'negative_total'.  Copies are expanded back in bounded chunks.
     """
-    order = [completeness(SALES.required).asc()] + ascending(SALES.survivor_order)
-    rn = F.row_number().over(Window.partitionBy("v_id").orderBy(*order))
-    ranked = raw_sales.select(*SALES.columns, rn.alias("rn"))
+    cols = SALES.columns
+    raw = raw_sales.select(*cols)
+    survivors = dedup_by_key(raw, ["v_id"], SALES.survivor_order, SALES.required).select(
+        *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("s_mark")
+    )
+    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    on = [copies[c].eqNullSafe(survivors[f"s_{c}"]) for c in cols]
+    matched = copies.join(survivors, on, "left").select(*cols, "copies", F.col("s_mark").isNotNull().alias("is_s"))
+    # A content group equal to its key's survivor holds the survivor once.
+    is_s = F.col("is_s")
+    dup = matched.select(
+        F.lit("duplicate_key").alias("reason"), *cols,
+        (F.col("copies") - F.when(is_s, 1).otherwise(0)).alias("n"),
+    )
     reason = (
-        F.when(F.col("rn") > 1, F.lit("duplicate_key"))
-        .when(F.col("t_id").isNull() | F.col("v_dt").isNull(), F.lit("missing_required"))
+        F.when(F.col("t_id").isNull() | F.col("v_dt").isNull(), F.lit("missing_required"))
         .when(F.col("total") < 0, F.lit("negative_total"))
     )
-    return ranked.select(reason.alias("reason"), *SALES.columns).filter(F.col("reason").isNotNull())
+    kept = matched.filter(F.col("is_s")).select(reason.alias("reason"), *cols, F.lit(1).cast("long").alias("n"))
+    both = dup.unionByName(kept).filter(F.col("reason").isNotNull())
+    return expand_counts(both, "n")
 
 
 def write_quarantine(rejects: DataFrame, trusted_path: str) -> DataFrame:
