@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +71,33 @@ def _marker(lake_root: str, run_date: dt.date, step: str) -> str:
     return f"{lake_root.rstrip('/')}/_runs/{run_date.isoformat()}/{step}.json"
 
 
+@dataclass(frozen=True)
+class CleanRun:
+    table: str
+    rows_in: int
+    rows_out: int
+    path: str
+    schema_read: list[tuple[int, str, str, bool]]
+
+
+def clean_snapshot(spark: SparkSession, raw_root: str, lake_root: str, spec: TableSpec,
+                   run_date: dt.date) -> CleanRun:
+    """Clean one table's raw snapshot of ``run_date`` into its trusted Parquet table.
+
+    Reads the dated CSV snapshot with the declared schema (a missing snapshot
+    raises :class:`SnapshotMissing` before anything is written, so trusted
+    data stays untouched), replaces the trusted table (sales partitioned by
+    month), and reports rows read, rows written and the schema read.
+    """
+    rows_in, rows_out, schema = _clean_and_write(spark, raw_root, lake_root, spec, run_date)
+    path = f"{lake_root.rstrip('/')}/trusted/{spec.trusted_name}"
+    return CleanRun(spec.name, rows_in, rows_out, path, schema)
+
+
 def _clean_and_write(spark: SparkSession, raw_root: str, lake_root: str, spec: TableSpec,
-                     run_date: dt.date) -> tuple[int, int]:
+                     run_date: dt.date) -> tuple[int, int, list[tuple[int, str, str, bool]]]:
     raw = dated_snapshot_scan(spark, raw_root, spec, run_date)
+    schema = [(i + 1, f.name, f.dataType.simpleString(), bool(f.nullable)) for i, f in enumerate(raw.schema.fields)]
     seen_in = Observation(f"in_{spec.name}_{fs.unique_name('o')[-8:]}")
     seen_out = Observation(f"out_{spec.name}_{fs.unique_name('o')[-8:]}")
     raw = raw.observe(seen_in, F.count(F.lit(1)).alias("n"))
@@ -82,7 +107,7 @@ def _clean_and_write(spark: SparkSession, raw_root: str, lake_root: str, spec: T
         partitioned_parquet_sink(clean.withColumn("month", month_of("fecha")), path, ["month"])
     else:
         parquet_overwrite_sink(clean, path)
-    return int(seen_in.get["n"]), int(seen_out.get["n"])
+    return int(seen_in.get["n"]), int(seen_out.get["n"]), schema
 
 
 def daily_lake_run(
@@ -105,7 +130,7 @@ def daily_lake_run(
             counts[spec.name] = tuple(json.loads(saved))
             continue
         try:
-            counts[spec.name] = _clean_and_write(spark, raw_root, lake_root, spec, run_date)
+            counts[spec.name] = _clean_and_write(spark, raw_root, lake_root, spec, run_date)[:2]
         except SnapshotMissing as e:
             missing.append(str(e))
             continue

@@ -180,3 +180,15 @@ def test_daily_run_fails_clearly_without_snapshot(spark, tmp_dir, small):
         lake.daily_lake_run(spark, raw, f"{tmp_dir}/lake", DAY, raw_table(spark, small, "ext_venta"))
     assert fs.exists(spark, f"{tmp_dir}/lake/analytic/reporte_ventas_tienda")
     assert not fs.exists(spark, f"{tmp_dir}/lake/trusted/articulo")
+
+
+def test_clean_snapshot_job_reports_counts_and_schema(spark, tmp_dir):
+    rows = [("T1", " a ", "b"), ("T1", None, "b"), ("T2", "c", None)]
+    csv_snapshot_sink(spark.createDataFrame(rows, STORE_SCHEMA), f"{tmp_dir}/raw", STORES, DAY)
+    run = lake.clean_snapshot(spark, f"{tmp_dir}/raw", f"{tmp_dir}/lake", STORES, DAY)
+    assert (run.rows_in, run.rows_out) == (3, 1)
+    assert run.schema_read == [(1, "t_id", "string", True), (2, "nom", "string", True), (3, "ubic", "string", True)]
+    assert [tuple(r) for r in spark.read.parquet(run.path).collect()] == [("T1", "a", "b")]
+    with pytest.raises(SnapshotMissing):
+        lake.clean_snapshot(spark, f"{tmp_dir}/raw", f"{tmp_dir}/lake", STORES, DAY + dt.timedelta(days=1))
+    assert [tuple(r) for r in spark.read.parquet(run.path).collect()] == [("T1", "a", "b")]
