@@ -85,14 +85,25 @@ def sort_by_key(df: DataFrame, keys: Sequence[str], then_by: Sequence[str] | Non
 def number_rows(sorted_df: DataFrame, pos_col: str = "pos") -> DataFrame:
     """Number the rows of a globally sorted DataFrame 1, 2, ... in its order.
 
-    Uses ``zipWithIndex``, which counts each partition in one pass and then
-    numbers rows inside partitions, so no single task sees all rows.
+    The sorted rows are first fixed with a reliable checkpoint (in the
+    session's shared checkpoint folder), so partitions and the order inside
+    them stay the same for every later job and after a lost executor.  Each
+    row's position is then the number of rows in earlier partitions (one small
+    count per partition) plus its index inside its own partition; no task sees
+    more than its own partition and no row passes through Python.
     """
     spark = sorted_df.sparkSession
-    schema = sorted_df.schema
     cols = sorted_df.columns
-    indexed = sorted_df.rdd.zipWithIndex().map(lambda ri: (ri[1] + 1, *ri[0]))
-    from pyspark.sql import types as T
-
-    out_schema = T.StructType([T.StructField(pos_col, T.LongType(), False)] + list(schema.fields))
-    return spark.createDataFrame(indexed, out_schema).select(pos_col, *cols)
+    fixed = sorted_df.checkpoint(eager=True)
+    tagged = fixed.select(
+        F.spark_partition_id().alias("__p"), F.monotonically_increasing_id().alias("__m"), *cols
+    )
+    sizes = sorted((r[0], r[1]) for r in tagged.groupBy("__p").count().collect())
+    offsets, seen = [], 0
+    for part, n in sizes:
+        offsets.append((part, seen))
+        seen += n
+    # One row per partition of the sorted data.
+    off = F.broadcast(spark.createDataFrame(offsets, "__p int, __off long"))
+    local = F.col("__m") - F.shiftleft(F.col("__p").cast("long"), 33)
+    return tagged.join(off, "__p").select((F.col("__off") + local + 1).alias(pos_col), *cols)
