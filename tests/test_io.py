@@ -192,3 +192,21 @@ def test_clean_snapshot_job_reports_counts_and_schema(spark, tmp_dir):
     with pytest.raises(SnapshotMissing):
         lake.clean_snapshot(spark, f"{tmp_dir}/raw", f"{tmp_dir}/lake", STORES, DAY + dt.timedelta(days=1))
     assert [tuple(r) for r in spark.read.parquet(run.path).collect()] == [("T1", "a", "b")]
+
+
+def test_daily_run_restart_reruns_nothing_completed(spark, tmp_dir, small):
+    from retail_lake.plans.raw import raw_table
+    from retail_lake.specs import SALE_LINES
+
+    raw, lake_root = f"{tmp_dir}/raw", f"{tmp_dir}/lake"
+    for spec, t in ((STORES, "tienda"), (ARTICLES, "articulo"), (SALES, "venta"), (SALE_LINES, "detalle_venta")):
+        csv_snapshot_sink(raw_table(spark, small, t), raw, spec, DAY)
+    ext = raw_table(spark, small, "ext_venta")
+    first = sorted(map(tuple, lake.daily_lake_run(spark, raw, lake_root, DAY, ext).collect()))
+    stamp = {f.name: f.size for f in fs.list_dir(spark, f"{lake_root}/trusted/tienda")}
+    runs_before = ingest.applied_runs(spark, snapshot_path(raw, SALES, DAY))
+    second = sorted(map(tuple, lake.daily_lake_run(spark, raw, lake_root, DAY, ext).collect()))
+    assert first == second
+    assert {f.name: f.size for f in fs.list_dir(spark, f"{lake_root}/trusted/tienda")} == stamp
+    assert ingest.applied_runs(spark, snapshot_path(raw, SALES, DAY)) == runs_before
+    assert {r[0] for r in first} == {"tienda", "articulo", "venta", "detalle_venta", "reporte_ventas_tienda"}
