@@ -115,26 +115,33 @@ def daily_lake_run(
 ) -> DataFrame:
     """One run date end to end: ingest sales, clean the four tables, build the store report.
 
-    Returns rows read and written per dataset.  Each completed step leaves a
-    marker with its counts, so a restart re-runs only the steps not completed.
-    A table whose raw snapshot is missing fails clearly and its trusted data is
-    left untouched; the other tables still run, and the job raises at the end.
+    Returns rows read and written per dataset.  The tables that do not depend
+    on the sales ingest are cleaned as concurrent Spark jobs while the extract
+    runs are merged.  Each completed step leaves a marker with its counts, so a
+    restart re-runs only the steps not completed.  A table whose raw snapshot
+    is missing fails clearly and its trusted data is left untouched; the other
+    tables still run, and the job raises at the end.
     """
-    apply_extract_runs(spark, extracts, raw_root, SALES, run_date)
-    counts: dict[str, tuple[int, int]] = {}
-    missing: list[str] = []
-    for spec in _STEPS:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def step(spec: TableSpec) -> tuple[str, tuple[int, int] | None, str | None]:
+        if spec is SALES:
+            apply_extract_runs(spark, extracts, raw_root, SALES, run_date)
         marker = _marker(lake_root, run_date, spec.name)
         saved = fs.read_text(spark, marker)
         if saved:
-            counts[spec.name] = tuple(json.loads(saved))
-            continue
+            return spec.name, tuple(json.loads(saved)), None
         try:
-            counts[spec.name] = _clean_and_write(spark, raw_root, lake_root, spec, run_date)[:2]
+            got = _clean_and_write(spark, raw_root, lake_root, spec, run_date)[:2]
         except SnapshotMissing as e:
-            missing.append(str(e))
-            continue
-        fs.write_text(spark, marker, json.dumps(counts[spec.name]))
+            return spec.name, None, str(e)
+        fs.write_text(spark, marker, json.dumps(got))
+        return spec.name, got, None
+
+    with ThreadPoolExecutor(max_workers=len(_STEPS)) as pool:
+        results = list(pool.map(step, _STEPS))
+    counts = {name: c for name, c, _ in results if c is not None}
+    missing = [err for _, _, err in results if err]
 
     if "venta" in counts and "tienda" in counts:
         marker = _marker(lake_root, run_date, REPORT_TABLE)
