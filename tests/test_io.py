@@ -210,3 +210,22 @@ def test_daily_run_restart_reruns_nothing_completed(spark, tmp_dir, small):
     assert {f.name: f.size for f in fs.list_dir(spark, f"{lake_root}/trusted/tienda")} == stamp
     assert ingest.applied_runs(spark, snapshot_path(raw, SALES, DAY)) == runs_before
     assert {r[0] for r in first} == {"tienda", "articulo", "venta", "detalle_venta", "reporte_ventas_tienda"}
+
+
+def test_only_changed_months_are_rewritten(spark, tmp_dir):
+    from retail_lake.plans.quality import changed_sales_partitions_of, rewrite_changed_partitions
+
+    may, jun = dt.datetime(2024, 5, 3, 10), dt.datetime(2024, 6, 3, 10)
+    schema = "v_id string, t_id string, fecha timestamp_ntz, total decimal(18,2)"
+    before = spark.createDataFrame([("V1", "T1", may, Decimal("1.00")), ("V2", "T1", jun, Decimal("2.00"))], schema)
+    after = spark.createDataFrame([("V1", "T1", may, Decimal("1.00")), ("V2", "T1", jun, Decimal("3.00")),
+                                   ("V3", "T2", jun, None)], schema)
+    path = f"{tmp_dir}/ventas"
+    lake.write_trusted_sales_by_month(before, path)
+    may_files = {f.name for f in fs.list_dir(spark, f"{path}/month=2024-05")}
+    changed = changed_sales_partitions_of(before, after)
+    assert [tuple(r) for r in changed.collect()] == [("2024-06", 1, 2, Decimal("2.00"), Decimal("3.00"))]
+    rewrite_changed_partitions(after, changed, path)
+    assert {f.name for f in fs.list_dir(spark, f"{path}/month=2024-05")} == may_files
+    table = spark.read.schema(lake.TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(path)
+    assert sorted(map(tuple, table.drop("month").collect()), key=repr) == sorted(map(tuple, after.collect()), key=repr)
