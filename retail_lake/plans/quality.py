@@ -89,12 +89,16 @@ def control_checks_of(stores: DataFrame, articles: DataFrame, sales: DataFrame,
 
 
 def control_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Duplicate and NULL keys, blank required values and orphan references after cleaning."""
+    """Duplicate and NULL keys, blank required values and orphan references after cleaning.
+
+    Each clean table feeds several checks, so it is cleaned once and fixed with
+    a reliable checkpoint rather than deduplicated again for every check.
+    """
     return control_checks_of(
-        trusted.clean_stores(spark, raw_dir),
-        trusted.clean_articles(spark, raw_dir),
-        trusted.clean_sales(spark, raw_dir),
-        trusted.clean_sale_lines(spark, raw_dir),
+        trusted.clean_stores(spark, raw_dir).checkpoint(eager=True),
+        trusted.clean_articles(spark, raw_dir).checkpoint(eager=True),
+        trusted.clean_sales(spark, raw_dir).checkpoint(eager=True),
+        trusted.clean_sale_lines(spark, raw_dir).checkpoint(eager=True),
     )
 
 
