@@ -297,8 +297,9 @@ def reconcile_aggregates_of(sales: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def reconcile_aggregates(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Trusted sales against the store report, per store."""
-    sales = trusted.clean_sales(spark, raw_dir)
+    """Trusted sales against the store report, per store (sales cleaned once, then fixed
+    with a reliable checkpoint, since both sides read them)."""
+    sales = trusted.clean_sales(spark, raw_dir).checkpoint(eager=True)
     return reconcile_aggregates_of(sales, reports.store_sales_report_of(sales, trusted.clean_stores(spark, raw_dir)))
 
 
