@@ -59,3 +59,33 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> D
     return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("__k").cast("int"))).alias("__one")).drop(
         "__one"
     )
+
+
+def reconcile(
+    left: DataFrame, right: DataFrame, by: Sequence[str], measures: dict[str, tuple[str, str]]
+) -> DataFrame:
+    """Per group on either side: each measure on the left, on the right, and their difference.
+
+    ``measures`` maps a name to a pair of already aggregated column names
+    (left column, right column).  Groups are matched with NULL equal to NULL;
+    a side that lacks a group shows NULL, and the difference treats a missing
+    side or a NULL value as 0.
+    """
+    lcols = [F.col(c).alias(f"__k{i}") for i, c in enumerate(by)]
+    rcols = [F.col(c).alias(f"__r{i}") for i, c in enumerate(by)]
+    lsel = left.select(*lcols, *[F.col(l).alias(f"left_{m}") for m, (l, _) in measures.items()],
+                       F.lit(True).alias("__lm"))
+    rsel = right.select(*rcols, *[F.col(r).alias(f"right_{m}") for m, (_, r) in measures.items()],
+                        F.lit(True).alias("__rm"))
+    cond = None
+    for i in range(len(by)):
+        c = F.col(f"__k{i}").eqNullSafe(F.col(f"__r{i}"))
+        cond = c if cond is None else cond & c
+    joined = lsel.join(rsel, cond, "full")
+    keys = [F.when(F.col("__lm").isNotNull(), F.col(f"__k{i}")).otherwise(F.col(f"__r{i}")).alias(c)
+            for i, c in enumerate(by)]
+    out = []
+    for m in measures:
+        lc, rc = F.col(f"left_{m}"), F.col(f"right_{m}")
+        out += [lc, rc, (F.coalesce(lc, F.lit(0)) - F.coalesce(rc, F.lit(0))).alias(f"diff_{m}")]
+    return joined.select(*keys, *out)

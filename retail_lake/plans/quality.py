@@ -17,7 +17,7 @@ from retail_lake.functions.text import is_blank, is_padded, month_of, strip_spac
 from retail_lake.operators.cleaning import clean_sales as clean_sales_frame
 from retail_lake.operators.dedup import dedup_by_key
 from retail_lake.operators.joins import bounded_broadcast
-from retail_lake.operators.multiset import expand_counts, multiset_counts
+from retail_lake.operators.multiset import expand_counts, multiset_counts, reconcile
 from retail_lake.operators.multiset import regression_diff as multiset_regression_diff
 from retail_lake.plans import reports, trusted
 from retail_lake.plans.merges import ingested_sales_snapshot
@@ -280,19 +280,13 @@ def sale_total_vs_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 def reconcile_aggregates_of(sales: DataFrame, report: DataFrame) -> DataFrame:
     """Per store: sale rows and sums in the trusted sales against the loaded report."""
     left = sales.groupBy("t_id").agg(
-        F.count(F.lit(1)).alias("left_rows"), F.sum("total").cast(REVENUE).alias("left_total")
+        F.count(F.lit(1)).alias("rows"), F.sum("total").cast(REVENUE).alias("total")
     )
-    right = report.select("t_id", F.col("n_sales").alias("right_rows"), F.col("revenue").cast(REVENUE).alias("right_total"))
-    joined = left.join(right, "t_id", "full")
-    zero = F.lit(0).cast(REVENUE)
-    return joined.select(
-        "t_id",
-        "left_rows",
-        "right_rows",
-        "left_total",
-        "right_total",
-        (F.coalesce("left_rows", F.lit(0)) - F.coalesce("right_rows", F.lit(0))).cast("long").alias("diff_rows"),
-        (F.coalesce("left_total", zero) - F.coalesce("right_total", zero)).cast("decimal(29,2)").alias("diff_total"),
+    right = report.select("t_id", F.col("n_sales").alias("rows"), F.col("revenue").cast(REVENUE).alias("total"))
+    out = reconcile(left, right, ["t_id"], {"rows": ("rows", "rows"), "total": ("total", "total")})
+    return out.select(
+        "t_id", "left_rows", "right_rows", "left_total", "right_total",
+        F.col("diff_rows").cast("long").alias("diff_rows"), F.col("diff_total").cast("decimal(29,2)").alias("diff_total"),
     )
 
 

@@ -95,9 +95,32 @@ def _kpis(joined: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def sales_kpis_of(lines: DataFrame, sales: DataFrame, articles: DataFrame) -> DataFrame:
+KPI_DIMENSIONS = ("t_id", "cat", "month")
+
+
+def sales_kpis(
+    lines: DataFrame,
+    sales: DataFrame,
+    articles: DataFrame,
+    by: tuple[str, ...] | list[str] = KPI_DIMENSIONS,
+    where=None,
+) -> DataFrame:
+    """Line revenue, units, lines and distinct sales by any of store, category and month.
+
+    ``where`` is an optional filter (a Column or SQL text) over the joined
+    line rows, which carry t_id, cat and month besides the line's columns.
+    """
+    unknown = [c for c in by if c not in KPI_DIMENSIONS]
+    if unknown:
+        raise ValueError(f"unknown KPI dimensions {unknown}; choose from {KPI_DIMENSIONS}")
     joined = joined_lines(lines, sales, articles).withColumn("month", month_of("fecha"))
-    return _kpis(joined, ["t_id", "cat", "month"])
+    if where is not None:
+        joined = joined.filter(where)
+    return _kpis(joined, list(by))
+
+
+def sales_kpis_of(lines: DataFrame, sales: DataFrame, articles: DataFrame) -> DataFrame:
+    return sales_kpis(lines, sales, articles)
 
 
 def sales_kpis_store_category_month(spark: SparkSession, raw_dir: str) -> DataFrame:
