@@ -14,6 +14,7 @@ from retail_lake.functions.text import month_of
 from retail_lake.operators.cleaning import clean_table
 from retail_lake.plans.ingest import apply_extract_runs
 from retail_lake.plans.reports import store_sales_report_of
+from retail_lake.plans.trusted import with_clean
 from retail_lake.sources import fs
 from retail_lake.sources.catalog import catalog_register as register_table
 from retail_lake.sources.catalog import warehouse_load as load_table
@@ -167,13 +168,8 @@ def daily_lake_run(
     return spark.createDataFrame(rows, "dataset string, rows_in bigint, rows_out bigint")
 
 
-def _month_counts_sql() -> str:
-    from retail_lake.plans.trusted import with_clean
-
-    return with_clean(
-        "SELECT strftime(fecha, '%Y-%m') AS month, count(*) AS n_rows FROM clean_venta GROUP BY 1", "clean_venta"
-    )
-
-
-SALES_PARTITION_BY_MONTH_SQL = _month_counts_sql()
+# SQL (DuckDB dialect) stating the rows per month partition of the trusted sales.
+SALES_PARTITION_BY_MONTH_SQL = with_clean(
+    "SELECT strftime(fecha, '%Y-%m') AS month, count(*) AS n_rows FROM clean_venta GROUP BY 1", "clean_venta"
+)
 CATALOG_REGISTER_SQL = SALES_PARTITION_BY_MONTH_SQL
