@@ -34,6 +34,9 @@ def lake_conf(shuffle_partitions: int, checkpoint_dir: str | None = None) -> dic
         "spark.sql.files.maxPartitionBytes": str(MAX_SPLIT_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Jobs fix intermediate tables with reliable checkpoints; remove their
+        # files once the tables are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
