@@ -113,7 +113,15 @@ def _state_path(state_dir: str, batch_id: int) -> str:
 
 
 def _previous_max(spark: SparkSession, state_dir: str, batch_id: int) -> str | None:
-    """Latest event time over all batches before ``batch_id``, from the state folder."""
+    """Latest event time over all batches before ``batch_id``, from the state folder.
+
+    Every batch records the running maximum, so the previous batch's record is
+    normally enough; the folder is only listed when that record is absent.
+    """
+    if batch_id > 0:
+        text = fs.read_text(spark, _state_path(state_dir, batch_id - 1))
+        if text:
+            return json.loads(text)["max_v_dt"]
     best = None
     for f in fs.list_dir(spark, state_dir):
         if f.name.startswith("max_event_") and f.name.endswith(".json"):
@@ -159,8 +167,7 @@ def start_store_hourly_revenue(spark: SparkSession, landing_dir: str, checkpoint
             batch_max = rows.agg(F.max("v_dt")).first()[0]
             candidates = [v for v in (prev, batch_max.isoformat(sep=" ") if batch_max else None) if v]
             new_max = max(candidates) if candidates else None
-            if new_max is not None:
-                fs.write_text(spark, _state_path(state_dir, batch_id), json.dumps({"max_v_dt": new_max}))
+            fs.write_text(spark, _state_path(state_dir, batch_id), json.dumps({"max_v_dt": new_max}))
         finally:
             tagged.unpersist()
 
