@@ -88,15 +88,54 @@ def start_sales_upsert(spark: SparkSession, landing_dir: str, checkpoint_dir: st
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _latest_compaction(spark: SparkSession, table_dir: str) -> int | None:
+    done = []
+    for f in fs.list_dir(spark, f"{table_dir.rstrip('/')}/compacted"):
+        if f.is_dir and f.name.startswith("upto=") and fs.exists(spark, f"{f.path}/_SUCCESS"):
+            done.append(int(f.name[len("upto="):]))
+    return max(done) if done else None
+
+
 def read_sales_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The sales table as of the last applied batch: base rows overridden by later batches."""
-    base = spark.read.parquet(f"{table_dir.rstrip('/')}/base").withColumn(BATCH, F.lit(-1).cast("long"))
-    changes = _read_batches(spark, f"{table_dir.rstrip('/')}/changes",
+    """The sales table as of the last applied batch.
+
+    Starts from the newest compacted version (or the initial base) and lets
+    later batches override it by key; change folders already folded into the
+    compacted version are pruned by their batch id.
+    """
+    root = table_dir.rstrip("/")
+    upto = _latest_compaction(spark, root)
+    if upto is None:
+        base = spark.read.parquet(f"{root}/base").withColumn(BATCH, F.lit(-1).cast("long"))
+        floor = -1
+    else:
+        base = spark.read.parquet(f"{root}/compacted/upto={upto}").withColumn(BATCH, F.lit(upto).cast("long"))
+        floor = upto
+    changes = _read_batches(spark, f"{root}/changes",
                             "v_id string, t_id string, v_dt timestamp_ntz, total decimal(18,2)")
-    both = base.unionByName(changes)
+    both = base.unionByName(changes.filter(F.col(BATCH) > floor))
     return keep_first(both, ["v_id"], [F.col(BATCH).desc()]).select(*SALE_COLS)
 
 
+def compact_sales_table(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold every applied batch into a new compacted version of the sales table.
+
+    Earlier versions and change folders are left in place (readers skip them),
+    so a reader that started before the compaction is not disturbed.  Returns
+    the last batch id the new version contains, or None if there is nothing
+    to fold.
+    """
+    root = table_dir.rstrip("/")
+    changes = _read_batches(spark, f"{root}/changes",
+                            "v_id string, t_id string, v_dt timestamp_ntz, total decimal(18,2)")
+    last = changes.agg(F.max(BATCH)).first()[0]
+    if last is None or last == _latest_compaction(spark, root):
+        return None
+    current = read_sales_table(spark, root)
+    current.write.mode("errorifexists").parquet(f"{root}/compacted/upto={last}")
+    return int(last)
+
+
 # ------------------------------------------------------ hourly revenue + late rows
 
 

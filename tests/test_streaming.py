@@ -99,3 +99,22 @@ def test_hour_windows_ignore_session_time_zone(spark):
         assert df.select(st.hour_start("v_dt")).first()[0] == dt.datetime(2024, 1, 5, 13, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_compaction_keeps_the_table_and_later_batches_apply(spark, tmp_dir):
+    table = f"{tmp_dir}/table"
+    base = spark.createDataFrame([("V1", "T1", H, Decimal("1.00"))], SALE_SCHEMA)
+    st.init_sales_table(base, table)
+    ext = _runs(spark)
+    landing, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/ckpt"
+    for run in (101, 102):
+        st.land_extract_run(ext.filter(f"ext_id = {run}"), landing, run)
+        st.start_sales_upsert(spark, landing, ckpt, table).awaitTermination()
+    before = sorted(map(tuple, st.read_sales_table(spark, table).collect()), key=repr)
+    assert st.compact_sales_table(spark, table) == 1
+    assert st.compact_sales_table(spark, table) is None
+    assert sorted(map(tuple, st.read_sales_table(spark, table).collect()), key=repr) == before
+    st.land_extract_run(ext.filter("ext_id = 103"), landing, 103)
+    st.start_sales_upsert(spark, landing, ckpt, table).awaitTermination()
+    got = {r.v_id: r for r in st.read_sales_table(spark, table).collect()}
+    assert got["V1"].total == Decimal("12.00") and "V6" in got and len(got) == 6
