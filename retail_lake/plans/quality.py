@@ -537,3 +537,58 @@ SELECT month, CAST(sum(nb) AS BIGINT) AS rows_before, CAST(sum(na) AS BIGINT) AS
        CAST(sum(CASE WHEN nb > 0 THEN total * nb END) AS DECIMAL(28,2)) AS revenue_before,
        CAST(sum(CASE WHEN na > 0 THEN total * na END) AS DECIMAL(28,2)) AS revenue_after
 FROM counts GROUP BY month HAVING max(CASE WHEN na <> nb THEN 1 ELSE 0 END) = 1"""
+
+
+# ------------------------------------------------------------- returns nulled
+
+
+def returns_nulled_by_cleaning_of(raw_lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per store and month: kept lines whose negative quantity or amount cleaning nulled.
+
+    Negative quantities and amounts are usually returns; the trusted line table
+    turns them into NULL, so revenue there is gross of returns.  This measures
+    what was lost: n_lines (kept lines with a negative quantity or amount),
+    units_nulled (sum of the negative quantities) and amount_nulled (sum of
+    the negative amounts), by the t_id and month of the line's unique clean
+    sale; lines whose sale is unknown get NULL t_id and month.
+    """
+    from dataclasses import replace
+
+    from retail_lake.operators.cleaning import clean_table
+    from retail_lake.specs import SALE_LINES
+
+    kept = clean_table(raw_lines, replace(SALE_LINES, null_if_negative=()))
+    neg = kept.filter((F.col("cant") < 0) | (F.col("sub_tot") < 0))
+    joined = reports.lines_with_sales(neg, sales, "left")
+    return joined.groupBy("t_id", month_of("fecha").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.when(F.col("cant") < 0, F.col("cant"))).cast("decimal(28,3)").alias("units_nulled"),
+        F.sum(F.when(F.col("sub_tot") < 0, F.col("sub_tot"))).cast(REVENUE).alias("amount_nulled"),
+    )
+
+
+def returns_nulled_by_cleaning(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Returns (negative quantities and amounts) that line cleaning nulls, per store and month."""
+    return returns_nulled_by_cleaning_of(raw_table(spark, raw_dir, "detalle_venta"), trusted.clean_sales(spark, raw_dir))
+
+
+RETURNS_NULLED_BY_CLEANING_SQL = with_clean("""
+, kept AS (
+  SELECT trim(det_id, ' ') AS det_id, trim(v_id, ' ') AS v_id, cant, sub_tot
+  FROM (SELECT *, row_number() OVER (PARTITION BY det_id
+          ORDER BY CASE WHEN v_id IS NOT NULL AND art_id IS NOT NULL THEN 0 ELSE 1 END,
+                   v_id ASC NULLS LAST, art_id ASC NULLS LAST, m_und ASC NULLS LAST,
+                   cant ASC NULLS LAST, sub_tot ASC NULLS LAST) AS rn
+        FROM detalle_venta)
+  WHERE rn = 1 AND v_id IS NOT NULL AND art_id IS NOT NULL),
+sales_u AS (
+  SELECT v_id, t_id, fecha FROM (
+    SELECT *, row_number() OVER (PARTITION BY v_id
+      ORDER BY t_id ASC NULLS LAST, fecha ASC NULLS LAST, total ASC NULLS LAST) AS rn
+    FROM clean_venta) WHERE rn = 1)
+SELECT s.t_id, strftime(s.fecha, '%Y-%m') AS month, count(*) AS n_lines,
+       CAST(sum(CASE WHEN k.cant < 0 THEN k.cant END) AS DECIMAL(28,3)) AS units_nulled,
+       CAST(sum(CASE WHEN k.sub_tot < 0 THEN k.sub_tot END) AS DECIMAL(28,2)) AS amount_nulled
+FROM kept k LEFT JOIN sales_u s ON k.v_id = s.v_id
+WHERE k.cant < 0 OR k.sub_tot < 0
+GROUP BY 1, 2""", "clean_venta")
