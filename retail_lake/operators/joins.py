@@ -3,9 +3,10 @@
 Dimension tables (stores, articles) do not grow with sales, so joining them to
 a fact table is cheapest as a broadcast hash join, which also sidesteps skew on
 a hot key such as one article on a tenth of all lines.  A broadcast is only
-requested after counting the dimension against a row bound; above the bound the
-join falls back to a shuffle join (which adaptive execution can still convert
-at run time from measured sizes).
+requested after measuring the dimension against a row bound and a byte bound
+(article names can run to thousands of characters); above either bound the
+join falls back to a shuffle join, which adaptive execution can still split
+on skew or convert at run time from measured sizes.
 """
 
 from __future__ import annotations
@@ -14,21 +15,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retail_lake.functions.text import ascending, strip_spaces
 from retail_lake.operators.dedup import keep_first
 
-# Upper bound on rows of a side that may be broadcast to every executor.
+# Upper bounds on a side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def _fixed_size(dt: T.DataType) -> int:
+    if isinstance(dt, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dt, T.ShortType):
+        return 2
+    if isinstance(dt, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dt, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    return 16
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory bytes of one row: text by its UTF-8 length, other types by their size."""
+    parts = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + F.lit(8))
+        else:
+            parts.append(F.lit(_fixed_size(f.dataType)))
+    total = F.lit(16)
+    for p in parts:
+        total = total + p
+    return total.cast("long")
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df``.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) side.
+    One pass over at most ``max_rows + 1`` rows of the (small) side measures both.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(df)), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 def unique_parent(

@@ -30,3 +30,18 @@ def test_kpis_join_articles_by_broadcast(spark, small):
     plan = _plan(reports.sales_kpis_store_category_month(spark, small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan
+
+
+def test_broadcast_needs_both_bounds(spark):
+    from retail_lake.operators.joins import bounded_broadcast
+
+    small = spark.createDataFrame([("a" * 10,), ("b",)], "s string")
+    wide = spark.createDataFrame([("x" * 5000,)] * 3, "s string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(bounded_broadcast(small))
+    assert not hinted(bounded_broadcast(small, max_rows=1))
+    assert not hinted(bounded_broadcast(wide, max_bytes=10_000))
+    assert hinted(bounded_broadcast(wide, max_bytes=100_000))
