@@ -398,12 +398,21 @@ def changed_sales_partitions(spark: SparkSession, raw_dir: str, run_date: dt.dat
 
 
 def rewrite_changed_partitions(after: DataFrame, changed: DataFrame, path: str) -> None:
-    """Rewrite only the changed month partitions of the trusted sales at ``path``."""
+    """Rewrite only the changed month partitions of the trusted sales at ``path``.
+
+    Months with rows are replaced by dynamic partition overwrite; a month left
+    without rows is overwritten with an empty write, so readers see none of
+    its old rows.  Every other month keeps its files.
+    """
     from retail_lake.sources.parquet import partitioned_parquet_sink
 
     months = bounded_broadcast(changed.select("month"))
     rows = after.withColumn("month", month_of("fecha")).join(months, "month", "left_semi")
     partitioned_parquet_sink(rows.select(*after.columns, "month"), path, ["month"], dynamic=True)
+    # One entry per calendar month at most.
+    emptied = [r["month"] for r in changed.filter(F.col("rows_after") == 0).select("month").collect()]
+    for month in emptied:
+        after.limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/month={month}")
 
 
 # ------------------------------------------------------- results stated in SQL

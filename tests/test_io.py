@@ -217,14 +217,17 @@ def test_only_changed_months_are_rewritten(spark, tmp_dir):
 
     may, jun = dt.datetime(2024, 5, 3, 10), dt.datetime(2024, 6, 3, 10)
     schema = "v_id string, t_id string, fecha timestamp_ntz, total decimal(18,2)"
-    before = spark.createDataFrame([("V1", "T1", may, Decimal("1.00")), ("V2", "T1", jun, Decimal("2.00"))], schema)
+    jul = dt.datetime(2024, 7, 3, 10)
+    before = spark.createDataFrame([("V1", "T1", may, Decimal("1.00")), ("V2", "T1", jun, Decimal("2.00")),
+                                    ("V4", "T1", jul, Decimal("5.00"))], schema)
     after = spark.createDataFrame([("V1", "T1", may, Decimal("1.00")), ("V2", "T1", jun, Decimal("3.00")),
                                    ("V3", "T2", jun, None)], schema)
     path = f"{tmp_dir}/ventas"
     lake.write_trusted_sales_by_month(before, path)
     may_files = {f.name for f in fs.list_dir(spark, f"{path}/month=2024-05")}
     changed = changed_sales_partitions_of(before, after)
-    assert [tuple(r) for r in changed.collect()] == [("2024-06", 1, 2, Decimal("2.00"), Decimal("3.00"))]
+    assert sorted(tuple(r) for r in changed.collect()) == [
+        ("2024-06", 1, 2, Decimal("2.00"), Decimal("3.00")), ("2024-07", 1, 0, Decimal("5.00"), None)]
     rewrite_changed_partitions(after, changed, path)
     assert {f.name for f in fs.list_dir(spark, f"{path}/month=2024-05")} == may_files
     table = spark.read.schema(lake.TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(path)
