@@ -317,7 +317,8 @@ def average_ticket_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def store_month_growth_of(sales: DataFrame) -> DataFrame:
-    monthly = monthly_store_revenue_of(sales).select("t_id", "month", "revenue")
+    # One row per store month, joined with itself: fixed once.
+    monthly = monthly_store_revenue_of(sales).select("t_id", "month", "revenue").checkpoint(eager=True)
     prev = monthly.select(
         "t_id",
         F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM").alias("month"),
