@@ -285,9 +285,11 @@ def start_new_sales(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     """Receipts in the stream that the static day's snapshot does not hold (v_id compared as stored).
 
     A stream-static anti join per batch; each batch writes its (v_id, ext_id,
-    rows) counts and readers aggregate them per v_id.
+    rows) counts and readers aggregate them per v_id.  The snapshot's distinct
+    keys are fixed once with a reliable checkpoint when the query starts, so
+    a micro-batch reads them instead of deduplicating the snapshot again.
     """
-    known = snapshot.select("v_id").filter(F.col("v_id").isNotNull()).distinct()
+    known = snapshot.select("v_id").filter(F.col("v_id").isNotNull()).distinct().checkpoint(eager=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.filter(F.col("v_id").isNotNull()).join(known, "v_id", "left_anti")
