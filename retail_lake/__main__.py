@@ -1,4 +1,7 @@
-"""Command-line entry point for schedulers: ``spark-submit -m retail_lake <job> ...``.
+"""Command-line entry point for schedulers.
+
+Run as ``spark-submit --py-files retail_lake.zip retail_lake/__main__.py <job> ...``
+or locally as ``python -m retail_lake <job> ...``.
 
 Jobs:
 
