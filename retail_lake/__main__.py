@@ -38,6 +38,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     d.add_argument("--lake-root", required=True)
     d.add_argument("--run-date", type=_date, required=True)
     d.add_argument("--extracts", required=True, help="Parquet folder of extract runs")
+    d.add_argument("--buckets", type=int, default=None, help="bucket trusted sales and lines on v_id")
 
     b = sub.add_parser("backfill")
     b.add_argument("--raw-root", required=True)
@@ -60,7 +61,7 @@ def run(args: argparse.Namespace, spark=None) -> dict:
         spark = lake_session(f"retail_lake-{args.job}", args.shuffle_partitions, args.checkpoint_dir)
     if args.job == "daily-run":
         extracts = spark.read.schema(SALE_EXTRACT_SCHEMA).parquet(args.extracts)
-        counts = lake.daily_lake_run(spark, args.raw_root, args.lake_root, args.run_date, extracts)
+        counts = lake.daily_lake_run(spark, args.raw_root, args.lake_root, args.run_date, extracts, args.buckets)
         return {r["dataset"]: [r["rows_in"], r["rows_out"]] for r in counts.collect()}
     if args.job == "backfill":
         extracts = spark.read.schema(SALE_EXTRACT_SCHEMA).parquet(args.extracts)

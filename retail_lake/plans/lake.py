@@ -17,6 +17,7 @@ from retail_lake.plans.reports import store_sales_report_of
 from retail_lake.plans.trusted import with_clean
 from retail_lake.sources import fs
 from retail_lake.sources.catalog import catalog_register as register_table
+from retail_lake.sources.catalog import save_bucketed
 from retail_lake.sources.catalog import warehouse_load as load_table
 from retail_lake.sources.csv import SnapshotMissing, dated_snapshot_scan
 from retail_lake.sources.parquet import parquet_overwrite_sink, partitioned_parquet_sink
@@ -95,8 +96,12 @@ def clean_snapshot(spark: SparkSession, raw_root: str, lake_root: str, spec: Tab
     return CleanRun(spec.name, rows_in, rows_out, path, schema)
 
 
+# Facts joined on v_id; with bucketing on, both are saved bucketed on it.
+BUCKETED_FACTS = {"venta": "v_id", "detalle_venta": "v_id"}
+
+
 def _clean_and_write(spark: SparkSession, raw_root: str, lake_root: str, spec: TableSpec,
-                     run_date: dt.date) -> tuple[int, int, list[tuple[int, str, str, bool]]]:
+                     run_date: dt.date, buckets: int | None = None) -> tuple[int, int, list[tuple[int, str, str, bool]]]:
     raw = dated_snapshot_scan(spark, raw_root, spec, run_date)
     schema = [(i + 1, f.name, f.dataType.simpleString(), bool(f.nullable)) for i, f in enumerate(raw.schema.fields)]
     seen_in = Observation(f"in_{spec.name}_{fs.unique_name('o')[-8:]}")
@@ -104,15 +109,20 @@ def _clean_and_write(spark: SparkSession, raw_root: str, lake_root: str, spec: T
     raw = raw.observe(seen_in, F.count(F.lit(1)).alias("n"))
     clean = clean_table(raw, spec).observe(seen_out, F.count(F.lit(1)).alias("n"))
     path = f"{lake_root.rstrip('/')}/trusted/{spec.trusted_name}"
-    if spec is SALES:
-        partitioned_parquet_sink(clean.withColumn("month", month_of("fecha")), path, ["month"])
+    by_month = ["month"] if spec is SALES else []
+    out = clean.withColumn("month", month_of("fecha")) if by_month else clean
+    if buckets and spec.name in BUCKETED_FACTS:
+        save_bucketed(out, f"trusted_{spec.trusted_name}", path, BUCKETED_FACTS[spec.name], buckets, by_month)
+    elif by_month:
+        partitioned_parquet_sink(out, path, by_month)
     else:
-        parquet_overwrite_sink(clean, path)
+        parquet_overwrite_sink(out, path)
     return int(seen_in.get["n"]), int(seen_out.get["n"]), schema
 
 
 def daily_lake_run(
-    spark: SparkSession, raw_root: str, lake_root: str, run_date: dt.date, extracts: DataFrame
+    spark: SparkSession, raw_root: str, lake_root: str, run_date: dt.date, extracts: DataFrame,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One run date end to end: ingest sales, clean the four tables, build the store report.
 
@@ -121,7 +131,10 @@ def daily_lake_run(
     runs are merged.  Each completed step leaves a marker with its counts, so a
     restart re-runs only the steps not completed.  A table whose raw snapshot
     is missing fails clearly and its trusted data is left untouched; the other
-    tables still run, and the job raises at the end.
+    tables still run, and the job raises at the end.  With ``buckets``, the
+    trusted sales and lines are also saved as catalog tables ``trusted_ventas``
+    and ``trusted_detalle_venta`` bucketed on v_id, so later joins of the two
+    need no shuffle.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -133,7 +146,7 @@ def daily_lake_run(
         if saved:
             return spec.name, tuple(json.loads(saved)), None
         try:
-            got = _clean_and_write(spark, raw_root, lake_root, spec, run_date)[:2]
+            got = _clean_and_write(spark, raw_root, lake_root, spec, run_date, buckets)[:2]
         except SnapshotMissing as e:
             return spec.name, None, str(e)
         fs.write_text(spark, marker, json.dumps(got))

@@ -25,6 +25,11 @@ def test_daily_run_and_report(spark, small, tmp_dir):
     raw_table(spark, small, "ext_venta").write.parquet(ext)
     out = run(parse_args(["daily-run", "--raw-root", raw, "--lake-root", lake_root, "--run-date", "2025-01-06",
                           "--extracts", ext]), spark)
+    bucketed = run(parse_args(["daily-run", "--raw-root", raw, "--lake-root", f"{tmp_dir}/lake_b",
+                               "--run-date", "2025-01-06", "--extracts", ext, "--buckets", "4"]), spark)
+    assert bucketed == out
+    assert spark.table("trusted_detalle_venta").count() == out["detalle_venta"][1]
+    assert spark.table("trusted_ventas").count() == out["venta"][1]
     assert set(out) == {"tienda", "articulo", "venta", "detalle_venta", "reporte_ventas_tienda"}
     rep = run(parse_args(["report", "--raw-dir", small, "--out", f"{tmp_dir}/report"]), spark)
     assert spark.read.parquet(rep["written"]).count() > 0

@@ -45,3 +45,22 @@ def test_broadcast_needs_both_bounds(spark):
     assert not hinted(bounded_broadcast(small, max_rows=1))
     assert not hinted(bounded_broadcast(wide, max_bytes=10_000))
     assert hinted(bounded_broadcast(wide, max_bytes=100_000))
+
+
+def test_bucketed_facts_join_without_shuffle(spark, small, tmp_dir):
+    from retail_lake.sources.catalog import save_bucketed
+
+    lines = save_bucketed(trusted.clean_sale_lines(spark, small), "lines_bucketed_test", f"{tmp_dir}/l", "v_id", 8)
+    sales = save_bucketed(trusted.clean_sales(spark, small), "sales_bucketed_test", f"{tmp_dir}/s", "v_id", 8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = reports.lines_with_sales(lines, sales)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert "Exchange hashpartitioning" not in plan
+        expected = reports.lines_with_sales(trusted.clean_sale_lines(spark, small), trusted.clean_sales(spark, small))
+        assert sorted(map(tuple, joined.select(*expected.columns).collect()), key=repr) == sorted(
+            map(tuple, expected.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
