@@ -55,3 +55,22 @@ def jdbc_table_scan(spark: SparkSession, url: str, table: str, properties: dict[
                     split: Split | None = None) -> DataFrame:
     """Every row and column of a source table."""
     return spark.read.format("jdbc").options(**jdbc_options(url, table, properties, split)).load()
+
+
+def jdbc_warehouse_load(df: DataFrame, url: str, table: str, properties: dict[str, str],
+                        batchsize: int = 10_000) -> int:
+    """Replace the rows of a warehouse table over JDBC and return the number of rows loaded.
+
+    The table is truncated rather than dropped, so its grants and column types
+    stay; rows are counted while they are written, in the same pass.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    validate_table(table)
+    seen = Observation("warehouse_rows")
+    counted = df.observe(seen, F.count(F.lit(1)).alias("n"))
+    opts = dict(properties)
+    opts.update(url=url, dbtable=table, truncate="true", batchsize=str(batchsize))
+    counted.write.format("jdbc").options(**opts).mode("overwrite").save()
+    return int(seen.get["n"])

@@ -232,3 +232,11 @@ def test_only_changed_months_are_rewritten(spark, tmp_dir):
     assert {f.name for f in fs.list_dir(spark, f"{path}/month=2024-05")} == may_files
     table = spark.read.schema(lake.TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(path)
     assert sorted(map(tuple, table.drop("month").collect()), key=repr) == sorted(map(tuple, after.collect()), key=repr)
+
+
+def test_jdbc_load_rejects_pasted_sql(spark):
+    from retail_lake.sources.jdbc import jdbc_warehouse_load
+
+    df = spark.createDataFrame([("T1",)], "t_id string")
+    with pytest.raises(ValueError):
+        jdbc_warehouse_load(df, "jdbc:none", "reporte; drop table x", {})
