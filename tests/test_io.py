@@ -240,3 +240,14 @@ def test_jdbc_load_rejects_pasted_sql(spark):
     df = spark.createDataFrame([("T1",)], "t_id string")
     with pytest.raises(ValueError):
         jdbc_warehouse_load(df, "jdbc:none", "reporte; drop table x", {})
+
+
+def test_catalog_never_drops_a_managed_table(spark, tmp_dir):
+    spark.sql("DROP TABLE IF EXISTS managed_sales_test")
+    spark.createDataFrame([("V1",)], "v_id string").write.saveAsTable("managed_sales_test")
+    try:
+        with pytest.raises(ValueError, match="MANAGED"):
+            catalog_register(spark, "managed_sales_test", f"{tmp_dir}/v", lake.TRUSTED_SALES_BY_MONTH_SCHEMA, ["month"])
+        assert spark.table("managed_sales_test").count() == 1
+    finally:
+        spark.sql("DROP TABLE IF EXISTS managed_sales_test")
