@@ -67,3 +67,20 @@ def test_digest_tells_null_empty_and_text_null_apart(spark):
         return table_digest(spark.createDataFrame([(v,)], "s string")).first().digest
 
     assert len({digest(None), digest(""), digest("NULL"), digest(" ")}) == 4
+
+
+texts = st.lists(
+    st.one_of(st.none(), st.text(alphabet=st.sampled_from([" ", "\t", " ", "\n", "a", "ñ", "É", "  "]),
+                                 max_size=8)),
+    min_size=1, max_size=20,
+)
+
+
+@FAST
+@given(texts)
+def test_strip_removes_only_outer_u0020(spark, values):
+    from retail_lake.functions.text import strip_spaces
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(strip_spaces("s")).collect()]
+    assert got == [None if v is None else v.strip(" ") for v in values]
