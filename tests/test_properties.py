@@ -70,7 +70,7 @@ def test_digest_tells_null_empty_and_text_null_apart(spark):
 
 
 texts = st.lists(
-    st.one_of(st.none(), st.text(alphabet=st.sampled_from([" ", "\t", " ", "\n", "a", "ñ", "É", "  "]),
+    st.one_of(st.none(), st.text(alphabet=st.sampled_from([" ", "\t", "\u00a0", "\n", "a", "\u00f1", "\u3000"]),
                                  max_size=8)),
     min_size=1, max_size=20,
 )
