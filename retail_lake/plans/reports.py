@@ -137,7 +137,10 @@ def sales_kpis_filtered_of(
 ) -> DataFrame:
     """KPIs per store for one category (exact match) and one 'yyyy-MM' month.
 
-    When ``sales`` is the month-partitioned trusted table, the month filter
+    A line's unique sale is chosen among that month's sales only; a receipt
+    key with clean sales in several months could therefore resolve
+    differently than over all months.  When ``sales`` is the month-partitioned
+    trusted table, the month filter
     prunes every other partition at the scan.
     """
     if "month" in sales.columns:
