@@ -391,39 +391,47 @@ def article_stock_value(spark: SparkSession, raw_dir: str) -> DataFrame:
 # The same results in SQL (DuckDB dialect) for the reports, over views named after the raw tables.
 
 
-_UNIQUE_PARENTS = """,
+_SALES_U = """
 sales_u AS (
   SELECT v_id, t_id, fecha FROM (
     SELECT *, row_number() OVER (PARTITION BY v_id
       ORDER BY t_id ASC NULLS LAST, fecha ASC NULLS LAST, total ASC NULLS LAST) AS rn
-    FROM clean_venta) WHERE rn = 1),
+    FROM clean_venta) WHERE rn = 1)"""
+
+_ARTS_U = """
 arts_u AS (
   SELECT * FROM (
     SELECT *, trim(art_id, ' ') AS article_key, row_number() OVER (PARTITION BY trim(art_id, ' ')
       ORDER BY art_id ASC NULLS LAST, nom ASC NULLS LAST, cat ASC NULLS LAST, prec ASC NULLS LAST,
                stock ASC NULLS LAST, fcre ASC NULLS LAST, fmod ASC NULLS LAST) AS rn
-    FROM clean_articulo) WHERE rn = 1),
+    FROM clean_articulo) WHERE rn = 1)"""
+
+_STORES_U = """
 stores_u AS (
   SELECT * FROM (
     SELECT *, trim(t_id, ' ') AS store_key, row_number() OVER (PARTITION BY trim(t_id, ' ')
       ORDER BY t_id ASC NULLS LAST, nom ASC NULLS LAST, ubic ASC NULLS LAST) AS rn
-    FROM clean_tienda) WHERE rn = 1),
+    FROM clean_tienda) WHERE rn = 1)"""
+
+_JOINED = """
 joined AS (
   SELECT l.*, s.t_id, s.fecha, a.cat, a.nom AS art_nom, a.art_id AS article_art_id, a.article_key
   FROM clean_detalle l JOIN arts_u a ON l.art_id = a.article_key JOIN sales_u s ON l.v_id = s.v_id)
 """
 
+_UNIQUE_PARENTS = "," + ",".join([_SALES_U, _ARTS_U, _STORES_U, _JOINED])
+
 
 def _with_joined(sql: str) -> str:
     return with_clean(_UNIQUE_PARENTS + sql, "clean_tienda", "clean_articulo", "clean_venta", "clean_detalle")
 
 
-STORE_SALES_REPORT_SQL = _with_joined("""
+STORE_SALES_REPORT_SQL = with_clean("," + _STORES_U + """
 SELECT st.store_key AS t_id, st.nom, st.ubic, g.n_sales, g.n_valued, g.revenue, g.first_sale, g.last_sale
 FROM (SELECT t_id, count(*) AS n_sales, count(total) AS n_valued,
              CAST(sum(total) AS DECIMAL(28,2)) AS revenue, min(fecha) AS first_sale, max(fecha) AS last_sale
       FROM clean_venta GROUP BY t_id) g
-JOIN stores_u st ON g.t_id = st.store_key""")
+JOIN stores_u st ON g.t_id = st.store_key""", "clean_tienda", "clean_venta")
 
 SALES_KPIS_STORE_CATEGORY_MONTH_SQL = _with_joined("""
 SELECT t_id, cat, strftime(fecha, '%Y-%m') AS month,

@@ -41,16 +41,5 @@ def test_generated_cleaning_and_report_match_sql(spark, store_rows, sale_rows):
     root, con = _lay_out(spark, store_rows, sale_rows)
     for fn, sql in ((trusted.clean_stores, trusted.CLEAN_STORES_SQL), (trusted.clean_sales, trusted.CLEAN_SALES_SQL)):
         assert norm(fn(spark, root).collect()) == norm(con.execute(sql).fetchall())
-    # The report's SQL restricted to the two tables generated here.
-    report_sql = """WITH """ + ",".join([trusted.CLEAN_STORES_CTE, trusted.CLEAN_SALES_CTE]) + """,
-stores_u AS (
-  SELECT * FROM (
-    SELECT *, trim(t_id, ' ') AS store_key, row_number() OVER (PARTITION BY trim(t_id, ' ')
-      ORDER BY t_id ASC NULLS LAST, nom ASC NULLS LAST, ubic ASC NULLS LAST) AS rn
-    FROM clean_tienda) WHERE rn = 1)
-SELECT st.store_key, st.nom, st.ubic, g.n_sales, g.n_valued, g.revenue, g.first_sale, g.last_sale
-FROM (SELECT t_id, count(*) AS n_sales, count(total) AS n_valued,
-             CAST(sum(total) AS DECIMAL(28,2)) AS revenue, min(fecha) AS first_sale, max(fecha) AS last_sale
-      FROM clean_venta GROUP BY t_id) g
-JOIN stores_u st ON g.t_id = st.store_key"""
-    assert norm(reports.store_sales_report(spark, root).collect()) == norm(con.execute(report_sql).fetchall())
+    report = reports.STORE_SALES_REPORT_SQL
+    assert norm(reports.store_sales_report(spark, root).collect()) == norm(con.execute(report).fetchall())
