@@ -43,3 +43,40 @@ def test_generated_cleaning_and_report_match_sql(spark, store_rows, sale_rows):
         assert norm(fn(spark, root).collect()) == norm(con.execute(sql).fetchall())
     report = reports.STORE_SALES_REPORT_SQL
     assert norm(reports.store_sales_report(spark, root).collect()) == norm(con.execute(report).fetchall())
+
+
+art_keys = st.sampled_from(["A1", "A1 ", " A1", "A2", "007", None])
+cats = st.sampled_from(["ABARROTES", "abarrotes", " ABARROTES", "  ", None])
+prices = st.sampled_from([Decimal("0.00"), Decimal("-2.00"), Decimal("3.10"), None])
+stocks = st.sampled_from([0, -1, 5, None])
+articles = st.lists(st.tuples(art_keys, names, cats, prices, stocks, times, times), min_size=1, max_size=12)
+line_keys = st.sampled_from(["D1", "D1 ", "D2", None])
+units = st.sampled_from(["UND", " und", "KG", None])
+qty = st.sampled_from([Decimal("0.000"), Decimal("-1.000"), Decimal("2.500"), None])
+lines = st.lists(st.tuples(line_keys, sale_keys, art_keys, units, qty, totals), min_size=1, max_size=25)
+
+
+@SLOW
+@given(stores, sales, articles, lines)
+def test_generated_four_tables_match_sql(spark, store_rows, sale_rows, article_rows, line_rows):
+    from retail_lake.plans import quality
+    from retail_lake.specs import ARTICLE_SCHEMA, SALE_LINE_SCHEMA
+
+    root, con = _lay_out(spark, store_rows, sale_rows)
+    for name, schema, rows in (("articulo", ARTICLE_SCHEMA, article_rows),
+                               ("detalle_venta", SALE_LINE_SCHEMA, line_rows)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet/*.parquet')")
+    cases = [
+        (trusted.clean_articles, trusted.CLEAN_ARTICLES_SQL),
+        (trusted.clean_sale_lines, trusted.CLEAN_SALE_LINES_SQL),
+        (reports.sales_kpis_store_category_month, reports.SALES_KPIS_STORE_CATEGORY_MONTH_SQL),
+        (reports.enriched_sale_lines, reports.ENRICHED_SALE_LINES_SQL),
+        (quality.control_checks, quality.CONTROL_CHECKS_SQL),
+        (quality.sales_rejects, quality.SALES_REJECTS_SQL),
+        (quality.orphan_sale_lines, quality.ORPHAN_SALE_LINES_SQL),
+        (quality.sale_total_vs_lines, quality.SALE_TOTAL_VS_LINES_SQL),
+        (quality.returns_nulled_by_cleaning, quality.RETURNS_NULLED_BY_CLEANING_SQL),
+    ]
+    for fn, sql in cases:
+        assert norm(fn(spark, root).collect()) == norm(con.execute(sql).fetchall()), fn.__name__
