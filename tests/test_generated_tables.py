@@ -80,3 +80,34 @@ def test_generated_four_tables_match_sql(spark, store_rows, sale_rows, article_r
     ]
     for fn, sql in cases:
         assert norm(fn(spark, root).collect()) == norm(con.execute(sql).fetchall()), fn.__name__
+
+
+runs = st.lists(
+    st.tuples(sale_keys, store_keys, times, totals, st.sampled_from([101, 102, 103]),
+              st.sampled_from([dt.datetime(2025, 1, 6, 10), dt.datetime(2025, 1, 7, 10)])),
+    min_size=1, max_size=20,
+)
+
+
+@SLOW
+@given(sales, runs)
+def test_generated_extract_merges_match_sql(spark, sale_rows, run_rows):
+    from retail_lake.plans import merges, quality
+    from retail_lake.specs import SALE_EXTRACT_SCHEMA
+
+    # Within one run every row shares the run's start time, as the source writes it.
+    start = {101: dt.datetime(2025, 1, 6, 10), 102: dt.datetime(2025, 1, 6, 14), 103: dt.datetime(2025, 1, 7, 10)}
+    run_rows = [r[:5] + (start[r[4]],) for r in run_rows]
+    root, con = _lay_out(spark, [("T1", "a", "b")], sale_rows)
+    spark.createDataFrame(run_rows, SALE_EXTRACT_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "ext_venta.parquet"))
+    con.execute(f"CREATE VIEW ext_venta AS SELECT * FROM read_parquet('{root}/ext_venta.parquet/*.parquet')")
+    cases = [
+        (merges.upsert_by_key, merges.UPSERT_BY_KEY_SQL),
+        (merges.merge_distinct, merges.MERGE_DISTINCT_SQL),
+        (merges.union_by_name, merges.UNION_BY_NAME_SQL),
+        (trusted.dedup_keep_last, trusted.DEDUP_KEEP_LAST_SQL),
+        (quality.regression_diff, quality.REGRESSION_DIFF_SQL),
+        (quality.changed_sales_partitions, quality.CHANGED_SALES_PARTITIONS_SQL),
+    ]
+    for fn, sql in cases:
+        assert norm(fn(spark, root).collect()) == norm(con.execute(sql).fetchall()), fn.__name__
