@@ -92,14 +92,20 @@ def control_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Duplicate and NULL keys, blank required values and orphan references after cleaning.
 
     Each clean table feeds several checks, so it is cleaned once and fixed with
-    a reliable checkpoint rather than deduplicated again for every check.
+    a reliable checkpoint rather than deduplicated again for every check; the
+    four cleaning jobs run concurrently.
     """
-    return control_checks_of(
-        trusted.clean_stores(spark, raw_dir).checkpoint(eager=True),
-        trusted.clean_articles(spark, raw_dir).checkpoint(eager=True),
-        trusted.clean_sales(spark, raw_dir).checkpoint(eager=True),
-        trusted.clean_sale_lines(spark, raw_dir).checkpoint(eager=True),
-    )
+    from concurrent.futures import ThreadPoolExecutor
+
+    frames = [
+        trusted.clean_stores(spark, raw_dir),
+        trusted.clean_articles(spark, raw_dir),
+        trusted.clean_sales(spark, raw_dir),
+        trusted.clean_sale_lines(spark, raw_dir),
+    ]
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        stores, articles, sales, lines = pool.map(lambda df: df.checkpoint(eager=True), frames)
+    return control_checks_of(stores, articles, sales, lines)
 
 
 # ----------------------------------------------------------------- sales rejects
