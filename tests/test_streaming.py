@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as hyp
+
 from retail_lake.specs import SALE_EXTRACT_SCHEMA, SALE_SCHEMA
 from retail_lake.streaming import extracts as st
 from tests.conftest import assert_same_rows
@@ -118,3 +121,52 @@ def test_compaction_keeps_the_table_and_later_batches_apply(spark, tmp_dir):
     st.start_sales_upsert(spark, landing, ckpt, table).awaitTermination()
     got = {r.v_id: r for r in st.read_sales_table(spark, table).collect()}
     assert got["V1"].total == Decimal("12.00") and "V6" in got and len(got) == 6
+
+
+def _brute_force_hourly(rows):
+    """Hourly totals and late rows computed directly from the watermark rule."""
+    kept, late = {}, []
+    seen_max = None
+    for run in sorted({r[4] for r in rows}):
+        batch = [r for r in rows if r[4] == run and r[1] is not None and r[2] is not None]
+        wm = seen_max - dt.timedelta(hours=2) if seen_max is not None else None
+        for v, t, ts, amount, ext, _ in batch:
+            if wm is not None and ts <= wm:
+                late.append((v, t, ts, amount, ext, wm))
+            else:
+                key = (t.strip(" "), ts.replace(minute=0, second=0, microsecond=0))
+                n, s = kept.get(key, (0, None))
+                kept[key] = (n + 1, s if amount is None else (amount if s is None else s + amount))
+        if batch:
+            m = max(r[2] for r in batch)
+            seen_max = m if seen_max is None or m > seen_max else seen_max
+    return [(k[0], k[1], n, s) for k, (n, s) in kept.items()], late
+
+
+stream_rows = hyp.lists(
+    hyp.tuples(
+        hyp.sampled_from(["V1", " V1", "V2", None]),
+        hyp.sampled_from(["T1", " T1", "T2", None]),
+        hyp.one_of(hyp.none(), hyp.integers(0, 12 * 60).map(lambda m: H + dt.timedelta(minutes=m))),
+        hyp.sampled_from([Decimal("1.00"), Decimal("-2.50"), None]),
+        hyp.sampled_from([101, 102, 103, 104]),
+    ),
+    min_size=1, max_size=25,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stream_rows)
+def test_hourly_watermark_matches_brute_force(spark, raw):
+    import tempfile
+
+    rows = [r + (dt.datetime(2025, 1, 6, 10) + dt.timedelta(hours=r[4] - 101),) for r in raw]
+    ext = spark.createDataFrame(rows, SALE_EXTRACT_SCHEMA)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, ckpt, out = f"{work}/landing", f"{work}/ckpt", f"{work}/out"
+    for run in sorted({r[4] for r in rows}):
+        st.land_extract_run(ext.filter(f"ext_id = {run}"), landing, run)
+        st.start_store_hourly_revenue(spark, landing, ckpt, out).awaitTermination()
+    hourly, late = _brute_force_hourly(rows)
+    assert_same_rows(st.read_store_hourly_revenue(spark, out), hourly)
+    assert_same_rows(st.read_late_sales(spark, out), late)
