@@ -130,18 +130,23 @@ def sales_rejects_of(raw_sales: DataFrame) -> DataFrame:
     copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     on = [copies[c].eqNullSafe(survivors[f"s_{c}"]) for c in cols]
     matched = copies.join(survivors, on, "left").select(*cols, "copies", F.col("s_mark").isNotNull().alias("is_s"))
-    # A content group equal to its key's survivor holds the survivor once.
+    # A content group equal to its key's survivor holds the survivor once; each
+    # distinct row yields its duplicates and, for the survivor, its own reason.
     is_s = F.col("is_s")
-    dup = matched.select(
-        F.lit("duplicate_key").alias("reason"), *cols,
-        (F.col("copies") - F.when(is_s, 1).otherwise(0)).alias("n"),
-    )
-    reason = (
+    survivor_reason = (
         F.when(F.col("t_id").isNull() | F.col("v_dt").isNull(), F.lit("missing_required"))
         .when(F.col("total") < 0, F.lit("negative_total"))
     )
-    kept = matched.filter(F.col("is_s")).select(reason.alias("reason"), *cols, F.lit(1).cast("long").alias("n"))
-    both = dup.unionByName(kept).filter(F.col("reason").isNotNull())
+    entries = F.array(
+        F.struct(F.lit("duplicate_key").alias("reason"),
+                 (F.col("copies") - F.when(is_s, 1).otherwise(0)).cast("long").alias("n")),
+        F.struct(F.when(is_s, survivor_reason).alias("reason"), F.lit(1).cast("long").alias("n")),
+    )
+    both = (
+        matched.select(*cols, F.explode(entries).alias("e"))
+        .select(F.col("e.reason").alias("reason"), *cols, F.col("e.n").alias("n"))
+        .filter(F.col("reason").isNotNull() & (F.col("n") > 0))
+    )
     return expand_counts(both, "n")
 
 
