@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retail_lake.functions.text import ascending, strip_spaces
 from retail_lake.operators.dedup import keep_first
+from retail_lake.operators.joins import bounded_broadcast
 from retail_lake.sources import fs
 from retail_lake.specs import SALE_EXTRACT_SCHEMA
 
@@ -292,7 +293,13 @@ def start_new_sales(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     known = snapshot.select("v_id").filter(F.col("v_id").isNotNull()).distinct().checkpoint(eager=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.filter(F.col("v_id").isNotNull()).join(known, "v_id", "left_anti")
+        rows = batch.filter(F.col("v_id").isNotNull())
+        # The batch's keys are few next to the snapshot's: broadcast them (size
+        # checked) to pick the snapshot keys they hit, scanning the snapshot
+        # keys without shuffling them, then drop those from the batch.
+        keys = bounded_broadcast(rows.select("v_id").distinct())
+        hit = known.join(keys, "v_id", "left_semi")
+        fresh = rows.join(hit, "v_id", "left_anti")
         _write_batch(fresh.groupBy("v_id", "ext_id").agg(F.count(F.lit(1)).alias("n_rows")), out_dir, batch_id)
 
     writer = read_extract_stream(spark, landing_dir).writeStream.foreachBatch(apply).option(
