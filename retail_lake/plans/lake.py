@@ -186,3 +186,33 @@ SALES_PARTITION_BY_MONTH_SQL = with_clean(
     "SELECT strftime(fecha, '%Y-%m') AS month, count(*) AS n_rows FROM clean_venta GROUP BY 1", "clean_venta"
 )
 CATALOG_REGISTER_SQL = SALES_PARTITION_BY_MONTH_SQL
+
+
+def read_trusted(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
+    """The trusted tables a daily run wrote, by raw table name (sales keep their month column)."""
+    root = f"{lake_root.rstrip('/')}/trusted"
+    return {
+        "tienda": spark.read.parquet(f"{root}/{STORES.trusted_name}"),
+        "articulo": spark.read.parquet(f"{root}/{ARTICLES.trusted_name}"),
+        "venta": spark.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(f"{root}/{SALES.trusted_name}"),
+        "detalle_venta": spark.read.parquet(f"{root}/{SALE_LINES.trusted_name}"),
+    }
+
+
+def kpis_from_lake(
+    spark: SparkSession, lake_root: str, by: tuple[str, ...] | list[str] = ("t_id", "cat", "month"),
+    month: str | None = None, where=None,
+) -> DataFrame:
+    """Dashboard KPIs from the trusted tables of the lake.
+
+    With ``month``, only that partition of the trusted sales is read.  Lines
+    and articles are read as written; the joins and measures are those of
+    :func:`retail_lake.plans.reports.sales_kpis`.
+    """
+    from retail_lake.plans.reports import sales_kpis
+
+    tables = read_trusted(spark, lake_root)
+    sales = tables["venta"]
+    if month is not None:
+        sales = sales.filter(F.col("month") == month)
+    return sales_kpis(tables["detalle_venta"], sales.drop("month"), tables["articulo"], by=by, where=where)

@@ -251,3 +251,28 @@ def test_catalog_never_drops_a_managed_table(spark, tmp_dir):
         assert spark.table("managed_sales_test").count() == 1
     finally:
         spark.sql("DROP TABLE IF EXISTS managed_sales_test")
+
+
+def test_kpis_from_the_lake_match_the_snapshots(spark, tmp_dir, small):
+    from pyspark.sql import functions as F
+
+    from retail_lake.operators import cleaning
+    from retail_lake.plans import reports
+    from retail_lake.plans.raw import raw_table
+    from retail_lake.specs import SALE_LINES
+
+    raw, lake_root = f"{tmp_dir}/raw", f"{tmp_dir}/lake"
+    for spec, t in ((STORES, "tienda"), (ARTICLES, "articulo"), (SALES, "venta"), (SALE_LINES, "detalle_venta")):
+        csv_snapshot_sink(raw_table(spark, small, t), raw, spec, DAY)
+    lake.daily_lake_run(spark, raw, lake_root, DAY, raw_table(spark, small, "ext_venta"))
+    clean = {spec.name: cleaning.clean_table(dated_snapshot_scan(spark, raw, spec, DAY), spec)
+             for spec in (ARTICLES, SALES, SALE_LINES)}
+    expected = reports.sales_kpis(clean["detalle_venta"], clean["venta"], clean["articulo"])
+    got = lake.kpis_from_lake(spark, lake_root)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    dec = lake.kpis_from_lake(spark, lake_root, by=["t_id"], month="2024-12")
+    plan = dec._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "2024-12" in plan
+    want = reports.sales_kpis(clean["detalle_venta"], clean["venta"].filter(F.date_format("fecha", "yyyy-MM") == "2024-12"),
+                              clean["articulo"], by=["t_id"])
+    assert sorted(map(tuple, dec.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
