@@ -170,3 +170,36 @@ def test_hourly_watermark_matches_brute_force(spark, raw):
     hourly, late = _brute_force_hourly(rows)
     assert_same_rows(st.read_store_hourly_revenue(spark, out), hourly)
     assert_same_rows(st.read_late_sales(spark, out), late)
+
+
+def _order_key(row):
+    """Ascending t_id, v_dt, total with NULLs last."""
+    return tuple((v is None, v if v is not None else 0) for v in row[1:4])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stream_rows, hyp.lists(hyp.tuples(hyp.sampled_from(["V1", " V1", "V3", None]),
+                                         hyp.sampled_from(["T1", None]),
+                                         hyp.sampled_from([H, None]),
+                                         hyp.sampled_from([Decimal("5.00"), None])), max_size=6))
+def test_upsert_stream_matches_brute_force(spark, raw, base_rows):
+    import tempfile
+
+    rows = [r + (dt.datetime(2025, 1, 6, 10) + dt.timedelta(hours=r[4] - 101),) for r in raw]
+    table_state = {}
+    for r in sorted(base_rows, key=_order_key):
+        table_state.setdefault(r[0], r)
+    for run in sorted({r[4] for r in rows}):
+        batch = sorted((r[:4] for r in rows if r[4] == run), key=_order_key)
+        firsts = {}
+        for r in batch:
+            firsts.setdefault(r[0], r)
+        table_state.update(firsts)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{work}/table"
+    st.init_sales_table(spark.createDataFrame(base_rows, SALE_SCHEMA), table)
+    ext = spark.createDataFrame(rows, SALE_EXTRACT_SCHEMA)
+    for run in sorted({r[4] for r in rows}):
+        st.land_extract_run(ext.filter(f"ext_id = {run}"), f"{work}/landing", run)
+        st.start_sales_upsert(spark, f"{work}/landing", f"{work}/ckpt", table).awaitTermination()
+    assert_same_rows(st.read_sales_table(spark, table), list(table_state.values()))
