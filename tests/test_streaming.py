@@ -203,3 +203,21 @@ def test_upsert_stream_matches_brute_force(spark, raw, base_rows):
         st.land_extract_run(ext.filter(f"ext_id = {run}"), f"{work}/landing", run)
         st.start_sales_upsert(spark, f"{work}/landing", f"{work}/ckpt", table).awaitTermination()
     assert_same_rows(st.read_sales_table(spark, table), list(table_state.values()))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stream_rows)
+def test_dedup_stream_matches_brute_force(spark, raw):
+    import tempfile
+
+    rows = [r + (dt.datetime(2025, 1, 6, 10) + dt.timedelta(hours=r[4] - 101),) for r in raw]
+    first = {}
+    for r in sorted(rows, key=lambda r: r[4]):
+        first.setdefault(r[:4], (r[4], r[5]))
+    expected = [k + v for k, v in first.items()]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ext = spark.createDataFrame(rows, SALE_EXTRACT_SCHEMA)
+    for run in sorted({r[4] for r in rows}):
+        st.land_extract_run(ext.filter(f"ext_id = {run}"), f"{work}/landing", run)
+        st.start_dedup_extracts(spark, f"{work}/landing", f"{work}/ckpt", f"{work}/out").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{work}/out"), expected)
