@@ -221,3 +221,33 @@ def test_dedup_stream_matches_brute_force(spark, raw):
         st.land_extract_run(ext.filter(f"ext_id = {run}"), f"{work}/landing", run)
         st.start_dedup_extracts(spark, f"{work}/landing", f"{work}/ckpt", f"{work}/out").awaitTermination()
     assert_same_rows(spark.read.parquet(f"{work}/out"), expected)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stream_rows, hyp.lists(hyp.sampled_from(["V1", " V1", "V2", None]), max_size=4))
+def test_running_totals_and_new_sales_match_brute_force(spark, raw, known_keys):
+    import tempfile
+
+    rows = [r + (dt.datetime(2025, 1, 6, 10) + dt.timedelta(hours=r[4] - 101),) for r in raw]
+    totals = {}
+    for v, t, ts, amount, ext, _ in rows:
+        key = None if t is None else t.strip(" ")
+        n, s, last = totals.get(key, (0, None, None))
+        s = s if amount is None else (amount if s is None else s + amount)
+        totals[key] = (n + 1, s, ext if last is None else max(last, ext))
+    fresh = {}
+    for v, t, ts, amount, ext, _ in rows:
+        if v is None or v in set(known_keys):
+            continue
+        first, exts, n = fresh.get(v, (ext, set(), 0))
+        fresh[v] = (min(first, ext), exts | {ext}, n + 1)
+    snapshot = spark.createDataFrame([(k, "T1", H, None) for k in known_keys], SALE_SCHEMA)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ext_df = spark.createDataFrame(rows, SALE_EXTRACT_SCHEMA)
+    for run in sorted({r[4] for r in rows}):
+        st.land_extract_run(ext_df.filter(f"ext_id = {run}"), f"{work}/landing", run)
+        st.start_running_store_totals(spark, f"{work}/landing", f"{work}/ckpt1", f"{work}/tot").awaitTermination()
+        st.start_new_sales(spark, f"{work}/landing", f"{work}/ckpt2", f"{work}/new", snapshot).awaitTermination()
+    assert_same_rows(st.read_running_store_totals(spark, f"{work}/tot"), [(k,) + v for k, v in totals.items()])
+    assert_same_rows(st.read_new_sales(spark, f"{work}/new"),
+                     [(k, f, len(e), n) for k, (f, e, n) in fresh.items()])
