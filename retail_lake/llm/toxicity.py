@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 from retail_lake.llm.text import NORMAL, word_spans
 
-SAMPLE = 4000  # labelled documents of each class that training may use
-SAMPLE_CHARS = 4000  # longer documents take part in training with one stretch of this length
+SAMPLE = 2500  # labelled documents of each class that training may use
+SAMPLE_CHARS = 20_000  # longer documents take part in training with one stretch of this length
 THRESHOLD = 0.7
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 GRAMS = (3, 4, 5)
 PASSAGE = 50  # words averaged together
 EPOCHS = 12
+WARM_EPOCHS = 6  # these take any passages of a document, the others its most toxic one
+MIN_DOCUMENTS = 4  # n-grams of fewer training documents say nothing
+# Step of the vectors.  It is the same for all, so n-grams that many documents share learn most.
+RATE = 60.0
 
 
 def word_list(text: str | None) -> list[bytes]:
@@ -84,15 +88,24 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> np.ndarray:
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
-    v_seen = np.full(BUCKETS, 1e-6, dtype=np.float32)
     s_seen, b_seen = np.full((DIMENSIONS, 2), 1e-6, dtype=np.float32), np.full(2, 1e-6, dtype=np.float32)
 
+    # N-grams of a few documents would only learn these by heart.
+    seen = np.zeros(BUCKETS, dtype=np.int64)
+    for doc in np.unique(owner):
+        a, b = np.searchsorted(owner, [doc, doc + 1])
+        own = np.unique(all_words[firsts[a] : firsts[b]])
+        seen[np.unique(np.concatenate([grams[w] for w in own]))] += 1
+    useful = (seen >= MIN_DOCUMENTS).astype(np.float32)[:, None]
+    vectors *= useful
+
     for epoch in range(EPOCHS if len(owner) else 0):
         lean = vectors @ (softmax[:, 1] - softmax[:, 0])
         per_word = np.add.reduceat(lean[flat], starts[:-1]) / lengths
         score = np.add.reduceat(per_word[all_words], firsts[:-1]) / sizes
-        order = np.lexsort((-score if epoch else rng.random(len(score)), owner))
-        top = order[np.concatenate([[True], owner[order][1:] != owner[order][:-1]])]
+        order = np.lexsort((-score if epoch >= WARM_EPOCHS else rng.random(len(score)), owner))
+        first = np.searchsorted(owner[order], owner[order])  # where the document's passages begin
+        top = order[np.arange(len(order)) - first < (1 if epoch >= WARM_EPOCHS else 3)]
         rng.shuffle(top)
         for at in range(0, len(top), 32):
             batch = top[at : at + 32]
@@ -117,8 +130,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> np.ndarray:
             used, place = np.unique(bucket, return_inverse=True)
             step = np.zeros((len(used), DIMENSIONS), dtype=np.float32)
             np.add.at(step, place, to_mean[row] * weight[:, None])
-            v_seen[used] += (step**2).mean(axis=1)
-            vectors[used] -= 0.2 * step / np.sqrt(v_seen[used])[:, None]
+            vectors[used] -= RATE * step * useful[used]
     return np.append(vectors @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0]).astype(np.float32)
 
 
@@ -166,14 +178,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     if chosen is None:
         return np.zeros(BUCKETS + 1, dtype=np.float32)
     text = F.col(text_col)
+    # Passages come from one stretch of each document, anywhere in it.
     start = F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.length(text) - SAMPLE_CHARS + 1)).cast("int") + 1
-    stretch = F.when(F.col("__toxic") == 1, F.substring(text, 1, 10 * SAMPLE_CHARS)).otherwise(
-        F.substring(text, start, F.lit(SAMPLE_CHARS))
-    )
     rows = (
         docs.select(id_col, text_col).where(F.length(text_col) > 0)
         .join(F.broadcast(chosen), id_col)
-        .select("__toxic", stretch.alias("text"), F.xxhash64(id_col).alias("h"))
+        .select("__toxic", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64(id_col).alias("h"))
         .toPandas()
         .sort_values(["h", "text"])
     )
