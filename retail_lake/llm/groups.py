@@ -145,6 +145,19 @@ def linked_groups(
     return roots, links.distinct()
 
 
+def shared_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows (block, item) of blocks with two items at least.
+
+    One shuffle by block serves both the search for such blocks and the join with them.
+    """
+    dealt = blocks.repartition("block")
+    shared = (
+        dealt.groupBy("block").agg(F.min("item").alias("low"), F.max("item").alias("high"))
+        .where("low != high").select("block")
+    )
+    return dealt.join(shared, "block").select("block", "item")
+
+
 def _rooted(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     if roots is None:
         return members.withColumn("root", F.col("item"))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lake.llm.groups import fixed, linked_groups
+from retail_lake.llm.groups import fixed, linked_groups, shared_blocks
 from retail_lake.llm.text import SHINGLE_WORDS, mixed, normal_word_hashes, run_hashes
 
 SIMILARITY = 0.8
@@ -151,8 +151,7 @@ def near_duplicate_groups(
         keyed.groupBy("item", "bands").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("low_id"))
     )
     blocks = texts.select("item", F.explode("bands").alias("block"))
-    shared = blocks.groupBy(F.xxhash64("block").alias("h"), "block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = fixed(blocks.join(shared.select("block"), "block"))
+    blocks = fixed(shared_blocks(blocks))
 
     wanted = blocks.select("item").distinct()
     compared = fixed(

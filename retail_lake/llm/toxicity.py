@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from retail_lake.llm.text import NORMAL, word_spans
 
-SAMPLE = 2500  # labelled documents of each class that training may use
-SAMPLE_CHARS = 20_000  # longer documents take part in training with one stretch of this length
+SAMPLE = 1500  # labelled documents of each class that training may use
+SAMPLE_CHARS = 8_000  # longer documents take part in training with one stretch of this length
 THRESHOLD = 0.7
 BUCKETS = 1 << 17
 DIMENSIONS = 8
