@@ -56,9 +56,9 @@ def bounded_broadcast(
 ) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df``.
 
-    One pass over at most ``max_rows + 1`` rows of the (small) side measures both.
+    One aggregating pass measures both, in parallel over the side's partitions.
     """
-    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(df)), F.lit(0))).first()
+    n, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes(df)), F.lit(0))).first()
     return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 

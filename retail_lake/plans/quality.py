@@ -199,13 +199,19 @@ def required_value_profile_of(df: DataFrame, table: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     text = F.col("is_text") & F.col("value").isNotNull()
-    return per_value.groupBy("pos", "column_name").agg(
+    totals = per_value.groupBy("pos", "column_name").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
         F.coalesce(F.sum(F.when(text & is_blank("value"), F.col("n"))), F.lit(0)).cast("long").alias("n_blank"),
         F.coalesce(F.sum(F.when(text & is_padded("value"), F.col("n"))), F.lit(0)).cast("long").alias("n_padded"),
         F.count("value").alias("n_distinct"),
-    ).select(F.lit(table).alias("table_name"), "column_name", "n_rows", "n_null", "n_blank", "n_padded", "n_distinct")
+    )
+    # Every column is listed, with zeros when the table has no rows.
+    listed = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "pos int, column_name string")
+    counts = ("n_rows", "n_null", "n_blank", "n_padded", "n_distinct")
+    return listed.join(totals, ["pos", "column_name"], "left").select(
+        F.lit(table).alias("table_name"), "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
+    )
 
 
 def required_value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:

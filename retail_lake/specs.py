@@ -117,6 +117,7 @@ STORES = TableSpec(
     trusted_name="tienda",
     required=("nom", "ubic"),
     trim_text=("nom", "ubic"),
+    multiline=True,
 )
 
 ARTICLES = TableSpec(

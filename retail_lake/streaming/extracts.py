@@ -74,13 +74,15 @@ def start_sales_upsert(spark: SparkSession, landing_dir: str, checkpoint_dir: st
                        available_now: bool = True) -> StreamingQuery:
     """Upsert each extract batch into the sales table by v_id as stored.
 
-    A batch contributes its first row per key (by t_id, v_dt, total, NULLs
-    last); later batches win over earlier ones and over the base.
+    Of a batch with several waiting runs, the latest run that returned a key
+    counts, and of its rows the first by t_id, v_dt, total, NULLs last; later
+    batches win over earlier ones and over the base.
     """
     changes = f"{table_dir.rstrip('/')}/changes"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        first = keep_first(batch.select(*SALE_COLS), ["v_id"], ascending(["t_id", "v_dt", "total"]))
+        order = [F.col("ext_id").desc()] + ascending(["t_id", "v_dt", "total"])
+        first = keep_first(batch.select(*SALE_COLS, "ext_id"), ["v_id"], order).drop("ext_id")
         _write_batch(first, changes, batch_id)
 
     writer = read_extract_stream(spark, landing_dir).writeStream.foreachBatch(apply).option(
@@ -177,9 +179,9 @@ def start_store_hourly_revenue(spark: SparkSession, landing_dir: str, checkpoint
                                available_now: bool = True) -> StreamingQuery:
     """Hourly sale counts and revenue per store with a two-hour watermark on sale time.
 
-    Rows with NULL v_dt or t_id are ignored.  The watermark of a batch is the
-    latest v_dt of all earlier batches minus two hours; a row at or before it
-    is late: it is left out of the hourly totals and written, with that
+    Rows with NULL v_dt or t_id are ignored.  The watermark of an extract run is
+    the latest v_dt of all earlier runs minus two hours, whether these came in
+    earlier batches or wait in the same one; a row at or before it is late: it is left out of the hourly totals and written, with that
     watermark, to the late-rows output.  Each batch writes its partial hourly
     totals; readers add them up.
     """
@@ -189,10 +191,14 @@ def start_store_hourly_revenue(spark: SparkSession, landing_dir: str, checkpoint
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("v_dt").isNotNull() & F.col("t_id").isNotNull())
         prev = _previous_max(spark, state_dir, batch_id)
-        if prev is None:
-            wm = F.lit(None).cast("timestamp_ntz")
-        else:
-            wm = F.lit(prev).cast("timestamp_ntz") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")
+        # One row for each waiting run, a handful.
+        latest = prev
+        seen_before = F.lit(None).cast("string")
+        for run in rows.groupBy("ext_id").agg(F.max("v_dt").alias("last")).orderBy("ext_id").collect():
+            if latest is not None:
+                seen_before = F.when(F.col("ext_id") == run["ext_id"], F.lit(latest)).otherwise(seen_before)
+            latest = max(x for x in (latest, run["last"].isoformat(sep=" ")) if x)
+        wm = seen_before.cast("timestamp_ntz") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")
         tagged = rows.withColumn("watermark", wm).withColumn(
             "late", F.coalesce(F.col("v_dt") <= F.col("watermark"), F.lit(False))
         ).cache()
@@ -204,10 +210,7 @@ def start_store_hourly_revenue(spark: SparkSession, landing_dir: str, checkpoint
             _write_batch(hourly, f"{out}/hourly", batch_id)
             late = tagged.filter(F.col("late")).select(*SALE_COLS, "ext_id", "watermark")
             _write_batch(late, f"{out}/late", batch_id)
-            batch_max = rows.agg(F.max("v_dt")).first()[0]
-            candidates = [v for v in (prev, batch_max.isoformat(sep=" ") if batch_max else None) if v]
-            new_max = max(candidates) if candidates else None
-            fs.write_text(spark, _state_path(state_dir, batch_id), json.dumps({"max_v_dt": new_max}))
+            fs.write_text(spark, _state_path(state_dir, batch_id), json.dumps({"max_v_dt": latest}))
         finally:
             tagged.unpersist()
 
@@ -238,17 +241,34 @@ def read_late_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_dedup_extracts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep each distinct sale row's first arrival (streaming deduplication, state kept for the whole stream)."""
-    firsts = read_extract_stream(spark, landing_dir).dropDuplicates(SALE_COLS).select(
-        *SALE_COLS, F.col("ext_id").alias("first_ext_id"), F.col("ext_ts").alias("first_ext_ts")
-    )
-    writer = (
-        firsts.writeStream.format("parquet").outputMode("append")
-        .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
+    """Keep each distinct sale row with the first run that delivered it.
+
+    A streaming aggregation keeps the smallest run of every row, however many runs
+    wait in one batch.  Each batch writes the rows it touched; readers take the
+    smallest run per row.
+    """
+    firsts = read_extract_stream(spark, landing_dir).groupBy(*SALE_COLS).agg(
+        F.min(F.struct("ext_id", "ext_ts")).alias("first")
     )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.select(*SALE_COLS, "first.*"), out_dir, batch_id)
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_dedup_extracts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each distinct sale row once, with the run that first delivered it."""
+    parts = _read_batches(
+        spark, out_dir,
+        "v_id string, t_id string, v_dt timestamp_ntz, total decimal(18,2), ext_id bigint, ext_ts timestamp_ntz",
+    )
+    return parts.groupBy(*SALE_COLS).agg(F.min(F.struct("ext_id", "ext_ts")).alias("first")).select(
+        *SALE_COLS, F.col("first.ext_id").alias("first_ext_id"), F.col("first.ext_ts").alias("first_ext_ts")
+    )
+
+
 # ----------------------------------------------------------- running totals
 
 

@@ -276,3 +276,39 @@ def test_kpis_from_the_lake_match_the_snapshots(spark, tmp_dir, small):
     want = reports.sales_kpis(clean["detalle_venta"], clean["venta"].filter(F.date_format("fecha", "yyyy-MM") == "2024-12"),
                               clean["articulo"], by=["t_id"])
     assert sorted(map(tuple, dec.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_a_stop_between_the_renames_loses_no_snapshot(spark, tmp_dir, monkeypatch):
+    day = dt.date(2025, 1, 6)
+    when = dt.datetime(2025, 1, 6, 9)
+    old = spark.createDataFrame([("V1", "T1", when, Decimal("1.00"))], SALE_SCHEMA)
+    new = spark.createDataFrame([("V2", "T1", when, Decimal("2.00"))], SALE_SCHEMA)
+    csv_snapshot_sink(old, tmp_dir, SALES, day)
+    rename = fs.rename
+
+    def stopped(spark_, src, dst):
+        if "_staging" in src:
+            raise KeyboardInterrupt
+        rename(spark_, src, dst)
+
+    monkeypatch.setattr(fs, "rename", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.ingest_snapshot(spark, new, tmp_dir, SALES, day)
+    monkeypatch.setattr(fs, "rename", rename)
+    third = spark.createDataFrame([("V3", "T1", when, Decimal("3.00"))], SALE_SCHEMA)
+    ingest.ingest_snapshot(spark, third, tmp_dir, SALES, day)
+    assert {r.v_id for r in dated_snapshot_scan(spark, tmp_dir, SALES, day).collect()} == {"V1", "V2", "V3"}
+
+
+def test_store_names_keep_line_breaks(spark, tmp_dir):
+    day = dt.date(2025, 1, 6)
+    rows = [("T1", "a\nb", "calle 1"), ("T2", "c", "x\r\ny")]
+    csv_snapshot_sink(spark.createDataFrame(rows, STORE_SCHEMA), tmp_dir, STORES, day)
+    assert_same_rows(dated_snapshot_scan(spark, tmp_dir, STORES, day), rows)
+
+
+def test_the_profile_of_an_empty_table_lists_its_columns(spark):
+    from retail_lake.plans.quality import required_value_profile_of
+
+    got = required_value_profile_of(spark.createDataFrame([], STORE_SCHEMA), "tienda")
+    assert_same_rows(got, [("tienda", c, 0, 0, 0, 0, 0) for c in ("t_id", "nom", "ubic")])

@@ -42,6 +42,32 @@ def _drive(spark, tmp_dir, start, replay_last=False):
     return out
 
 
+def test_waiting_runs_in_one_batch_give_what_single_runs_give(spark, tmp_dir):
+    ext, landing = _runs(spark), f"{tmp_dir}/all/landing"
+    for run in (101, 102, 103):
+        st.land_extract_run(ext.filter(f"ext_id = {run}"), landing, run)
+    base = spark.createDataFrame([("V1", "T9", H, Decimal("1.00"))], SALE_SCHEMA)
+
+    def outputs(name, drive):
+        st.init_sales_table(base, f"{tmp_dir}/{name}/sales")
+        drive("u", lambda l, c, o: st.start_sales_upsert(spark, l, c, f"{tmp_dir}/{name}/sales"))
+        hours = drive("h", lambda l, c, o: st.start_store_hourly_revenue(spark, l, c, o))
+        firsts = drive("d", lambda l, c, o: st.start_dedup_extracts(spark, l, c, o))
+        return [
+            st.read_sales_table(spark, f"{tmp_dir}/{name}/sales"), st.read_store_hourly_revenue(spark, hours),
+            st.read_late_sales(spark, hours), st.read_dedup_extracts(spark, firsts),
+        ]
+
+    def together(job, start):
+        out = f"{tmp_dir}/all/{job}/out"
+        start(landing, f"{tmp_dir}/all/{job}/ckpt", out).awaitTermination()
+        return out
+
+    single = outputs("single", lambda job, start: _drive(spark, f"{tmp_dir}/single/{job}", start))
+    for at_once, expected in zip(outputs("all", together), single):
+        assert_same_rows(at_once, expected.collect())
+
+
 def test_hourly_revenue_and_late_rows(spark, tmp_dir):
     out = _drive(spark, tmp_dir, lambda l, c, o: st.start_store_hourly_revenue(spark, l, c, o), replay_last=True)
     # After run 102 the latest sale time is 17:00, so run 103's watermark is 15:00.
@@ -62,7 +88,7 @@ def test_hourly_revenue_and_late_rows(spark, tmp_dir):
 
 def test_dedup_keeps_first_arrival(spark, tmp_dir):
     out = _drive(spark, tmp_dir, lambda l, c, o: st.start_dedup_extracts(spark, l, c, o))
-    got = spark.read.parquet(out)
+    got = st.read_dedup_extracts(spark, out)
     v2 = [r for r in got.collect() if r.v_id == "V2"]
     assert len(v2) == 1 and v2[0].first_ext_id == 101
     assert got.count() == 7
@@ -220,7 +246,7 @@ def test_dedup_stream_matches_brute_force(spark, raw):
     for run in sorted({r[4] for r in rows}):
         st.land_extract_run(ext.filter(f"ext_id = {run}"), f"{work}/landing", run)
         st.start_dedup_extracts(spark, f"{work}/landing", f"{work}/ckpt", f"{work}/out").awaitTermination()
-    assert_same_rows(spark.read.parquet(f"{work}/out"), expected)
+    assert_same_rows(st.read_dedup_extracts(spark, f"{work}/out"), expected)
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
