@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from retail_lake.llm.text import words
 
 SIMILARITY = 0.6
+# Words too common in any text to point to a notice; they are in no vector.
+COMMON_WORDS = ("a", "all", "by", "file", "in", "is", "of", "source", "style", "terms", "the", "this", "to", "under", "use", "work")
 FILE_SHARE = 0.5  # a licence file has at least this share of its words in notices
 
 # Names of licences and the notices by which files usually state them.
@@ -44,6 +46,7 @@ TEMPLATES = (
 def _vectors(templates: tuple) -> tuple[list[tuple[str, dict[str, float], float]], dict[str, float], float]:
     """Template vectors with their lengths, the weights of words, and that of unknown words."""
     texts = [(name, text.lower().replace(",", " ").replace(".", " ").replace("-", " ").split()) for name, text in templates]
+    texts = [(name, [w for w in ws if w not in COMMON_WORDS]) for name, ws in texts]
     found_in = Counter(w for _, ws in texts for w in set(ws))
     idf = {w: math.log((1 + len(texts)) / (1 + n)) + 1 for w, n in found_in.items()}
     vectors = []
@@ -77,7 +80,7 @@ def _nearest_template(templates: tuple):
         for lines in batches:
             rows = []
             for line in lines:
-                own = {w: n * idf.get(w, unknown) for w, n in Counter(line).items()}
+                own = {w: n * idf.get(w, unknown) for w, n in Counter(w for w in line if w not in COMMON_WORDS).items()}
                 length = math.sqrt(sum(x * x for x in own.values())) or 1.0
                 scores = [(sum(x * v.get(w, 0.0) for w, x in own.items()) / length / norm, name) for name, v, norm in vectors]
                 score, name = max(scores, key=lambda x: x[0])
@@ -133,17 +136,18 @@ def license_of_files(
         .select(F.col("folder").alias("__folder"), F.col("file").alias("__file"))
     )
     own = notices.select(F.col("path").alias("__path"), F.col("version").alias("__version"), F.col("best").alias("__best"))
-    same = F.col(path_col).eqNullSafe(F.col("__path")) & (F.xxhash64(text_col) == F.col("__version"))
+    same = F.col(path_col).eqNullSafe(F.col("__path")) & (F.col("__text") == F.col("__version"))
     has_own = F.col("__best").isNotNull()
     return (
-        files.join(own, same, "left")
+        files.withColumn("__text", F.xxhash64(text_col))  # so that the text itself need not be shuffled
+        .join(own, same, "left")
         .join(inherited, folder(F.col(path_col)) == F.col("__folder"), "left")
         .withColumns({
             "license": F.coalesce("__best.license", "__file.best.license"),
             "license_score": F.coalesce("__best.score", "__file.best.score"),
             "license_from": F.when(has_own, F.col(path_col)).otherwise(F.col("__file.path")),
         })
-        .drop("__path", "__version", "__best", "__folder", "__file")
+        .drop("__text", "__path", "__version", "__best", "__folder", "__file")
     )
 
 
