@@ -90,6 +90,36 @@ def articles_by_key(clean_articles: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_key(clean_sales: DataFrame) -> DataFrame:
-    """Clean sales unique on v_id, first by t_id, fecha, total."""
-    return keep_first(clean_sales, ["v_id"], ascending(["t_id", "fecha", "total"]))
+def sales_by_key(clean_sales: DataFrame, colocated: bool = False) -> DataFrame:
+    """Clean sales unique on v_id, first by t_id, fecha, total.
+
+    The rows are grouped by a hash of the key as well.  A join on v_id then gets a
+    shuffle of its own, and only such a join is split by Spark when one key is hot.
+    ``colocated`` leaves the hash out: tables bucketed on v_id join without a shuffle.
+    """
+    order = ascending(["t_id", "fecha", "total"])
+    keys = ["v_id"] if colocated else [F.xxhash64("v_id"), "v_id"]
+    return keep_first(clean_sales, keys, order)
+
+
+def sale_keys(clean_sales: DataFrame, name: str) -> DataFrame:
+    """Every v_id of the clean sales once, as ``name``; grouped as in :func:`sales_by_key`."""
+    keys = clean_sales.select(F.col("v_id").alias(name)).where(F.col(name).isNotNull())
+    return keys.groupBy(F.xxhash64(name).alias("h"), name).agg(F.count(F.lit(1)).alias("n")).select(name)
+
+
+def split_receipts(sales_by_month: DataFrame) -> DataFrame:
+    """Receipt keys with clean sales in several months: (v_id, sale_month).
+
+    ``sale_month`` is the month of the key's unique sale.  With this short list, a
+    report on one month needs no other month's sales to choose unique ones.
+    """
+    number = F.replace("month", F.lit("-"), F.lit("")).cast("int")
+    several = (
+        sales_by_month.where("v_id IS NOT NULL").groupBy("v_id")
+        .agg(F.min(number).alias("low"), F.max(number).alias("high"))
+        .where("low != high")
+        .select("v_id")
+    )
+    chosen = sales_by_key(sales_by_month.join(several, "v_id", "left_semi"))
+    return chosen.select("v_id", F.col("month").alias("sale_month"))

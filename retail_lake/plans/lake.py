@@ -12,14 +12,15 @@ from pyspark.sql import types as T
 
 from retail_lake.functions.text import month_of
 from retail_lake.operators.cleaning import clean_table
-from retail_lake.plans.ingest import apply_extract_runs
+from retail_lake.operators.joins import split_receipts
+from retail_lake.plans.ingest import applied_runs, apply_extract_runs
 from retail_lake.plans.reports import store_sales_report_of
 from retail_lake.plans.trusted import with_clean
 from retail_lake.sources import fs
 from retail_lake.sources.catalog import catalog_register as register_table
 from retail_lake.sources.catalog import save_bucketed
 from retail_lake.sources.catalog import warehouse_load as load_table
-from retail_lake.sources.csv import SnapshotMissing, dated_snapshot_scan
+from retail_lake.sources.csv import SnapshotMissing, dated_snapshot_scan, snapshot_path
 from retail_lake.sources.parquet import parquet_overwrite_sink, partitioned_parquet_sink
 from retail_lake.specs import ARTICLES, SALE_LINES, SALES, STORES, TRUSTED_SALE_SCHEMA, TableSpec
 
@@ -33,9 +34,24 @@ def write_trusted_sales_by_month(clean_sales: DataFrame, path: str) -> DataFrame
     """Write clean sales partitioned by month of fecha ('yyyy-MM'), replacing the table,
     and return the table read back (partition values read as text)."""
     partitioned_parquet_sink(clean_sales.withColumn("month", month_of("fecha")), path, ["month"])
+    write_split_receipts(clean_sales.sparkSession, path)
     return clean_sales.sparkSession.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(path)
 
 
+def write_split_receipts(spark: SparkSession, path: str) -> None:
+    """List, beside the trusted sales at ``path``, the receipt keys with sales in several months.
+
+    Whoever rewrites months of the table calls this afterwards.
+    """
+    sales = spark.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(path)
+    parquet_overwrite_sink(split_receipts(sales), f"{path.rstrip('/')}_split_receipts")
+
+
+def read_split_receipts(spark: SparkSession, path: str) -> DataFrame:
+    """The list that :func:`write_split_receipts` left for the trusted sales at ``path``."""
+    return spark.read.schema("v_id string, sale_month string").parquet(f"{path.rstrip('/')}_split_receipts")
+
+
 def sales_partition_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the trusted sales partitioned by month and list the partitions with their rows."""
     from retail_lake.plans import trusted
@@ -73,6 +89,12 @@ def _marker(lake_root: str, run_date: dt.date, step: str) -> str:
     return f"{lake_root.rstrip('/')}/_runs/{run_date.isoformat()}/{step}.json"
 
 
+def _completed(spark: SparkSession, marker: str, runs: list[int]) -> tuple[int, int] | None:
+    """Counts of a completed step, unless it saw other extract runs than ``runs``."""
+    saved = json.loads(fs.read_text(spark, marker) or "{}")
+    return tuple(saved["rows"]) if saved and saved["runs"] == runs else None
+
+
 @dataclass(frozen=True)
 class CleanRun:
     table: str
@@ -117,6 +139,8 @@ def _clean_and_write(spark: SparkSession, raw_root: str, lake_root: str, spec: T
         partitioned_parquet_sink(out, path, by_month)
     else:
         parquet_overwrite_sink(out, path)
+    if by_month:
+        write_split_receipts(spark, path)
     return int(seen_in.get["n"]), int(seen_out.get["n"]), schema
 
 
@@ -129,7 +153,9 @@ def daily_lake_run(
     Returns rows read and written per dataset.  The tables that do not depend
     on the sales ingest are cleaned as concurrent Spark jobs while the extract
     runs are merged.  Each completed step leaves a marker with its counts, so a
-    restart re-runs only the steps not completed.  A table whose raw snapshot
+    restart re-runs only the steps not completed.  The markers of the sales and
+    of the report also list the extract runs merged, so a later run of the same
+    day with new extracts does these two again.  A table whose raw snapshot
     is missing fails clearly and its trusted data is left untouched; the other
     tables still run, and the job raises at the end.  With ``buckets``, the
     trusted sales and lines are also saved as catalog tables ``trusted_ventas``
@@ -139,17 +165,19 @@ def daily_lake_run(
     from concurrent.futures import ThreadPoolExecutor
 
     def step(spec: TableSpec) -> tuple[str, tuple[int, int] | None, str | None]:
+        runs = []
         if spec is SALES:
             apply_extract_runs(spark, extracts, raw_root, SALES, run_date)
+            runs = applied_runs(spark, snapshot_path(raw_root, SALES, run_date))
         marker = _marker(lake_root, run_date, spec.name)
-        saved = fs.read_text(spark, marker)
-        if saved:
-            return spec.name, tuple(json.loads(saved)), None
+        done = _completed(spark, marker, runs)
+        if done:
+            return spec.name, done, None
         try:
             got = _clean_and_write(spark, raw_root, lake_root, spec, run_date, buckets)[:2]
         except SnapshotMissing as e:
             return spec.name, None, str(e)
-        fs.write_text(spark, marker, json.dumps(got))
+        fs.write_text(spark, marker, json.dumps({"rows": got, "runs": runs}))
         return spec.name, got, None
 
     with ThreadPoolExecutor(max_workers=len(_STEPS)) as pool:
@@ -159,9 +187,10 @@ def daily_lake_run(
 
     if "venta" in counts and "tienda" in counts:
         marker = _marker(lake_root, run_date, REPORT_TABLE)
-        saved = fs.read_text(spark, marker)
-        if saved:
-            counts[REPORT_TABLE] = tuple(json.loads(saved))
+        runs = applied_runs(spark, snapshot_path(raw_root, SALES, run_date))
+        done = _completed(spark, marker, runs)
+        if done:
+            counts[REPORT_TABLE] = done
         else:
             trusted_root = f"{lake_root.rstrip('/')}/trusted"
             sales = spark.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(f"{trusted_root}/{SALES.trusted_name}")
@@ -174,7 +203,7 @@ def daily_lake_run(
                 report.observe(out, F.count(F.lit(1)).alias("n")), f"{lake_root.rstrip('/')}/analytic/{REPORT_TABLE}"
             )
             counts[REPORT_TABLE] = (int(seen.get["n"]), int(out.get["n"]))
-            fs.write_text(spark, marker, json.dumps(counts[REPORT_TABLE]))
+            fs.write_text(spark, marker, json.dumps({"rows": counts[REPORT_TABLE], "runs": runs}))
     if missing:
         raise SnapshotMissing("; ".join(missing))
     rows = [(name, int(c[0]), int(c[1])) for name, c in counts.items()]
@@ -209,10 +238,11 @@ def kpis_from_lake(
     and articles are read as written; the joins and measures are those of
     :func:`retail_lake.plans.reports.sales_kpis`.
     """
-    from retail_lake.plans.reports import sales_kpis
+    from retail_lake.plans.reports import sales_kpis, sales_of_month
 
     tables = read_trusted(spark, lake_root)
-    sales = tables["venta"]
+    sales = tables["venta"].drop("month")
     if month is not None:
-        sales = sales.filter(F.col("month") == month)
-    return sales_kpis(tables["detalle_venta"], sales.drop("month"), tables["articulo"], by=by, where=where)
+        split = read_split_receipts(spark, f"{lake_root.rstrip('/')}/trusted/{SALES.trusted_name}")
+        sales = sales_of_month(tables["venta"], split, month)
+    return sales_kpis(tables["detalle_venta"], sales, tables["articulo"], by=by, where=where)

@@ -16,13 +16,15 @@ from retail_lake.functions.digest import table_digest
 from retail_lake.functions.text import is_blank, is_padded, month_of, strip_spaces
 from retail_lake.operators.cleaning import clean_sales as clean_sales_frame
 from retail_lake.operators.dedup import dedup_by_key
-from retail_lake.operators.joins import bounded_broadcast
+from retail_lake.operators.joins import bounded_broadcast, sale_keys
 from retail_lake.operators.multiset import expand_counts, multiset_counts, reconcile
 from retail_lake.operators.multiset import regression_diff as multiset_regression_diff
-from retail_lake.plans import reports, trusted
+from retail_lake.plans import lake, reports, trusted
 from retail_lake.plans.merges import ingested_sales_snapshot
 from retail_lake.plans.raw import raw_table
 from retail_lake.plans.trusted import clean_sales_cte, with_clean
+from retail_lake.sources import fs
+from retail_lake.sources.catalog import warehouse_load
 from retail_lake.specs import RAW_TABLES, SALES, TRUSTED_SALE_SCHEMA
 
 REVENUE = "decimal(28,2)"
@@ -60,14 +62,14 @@ def control_checks_of(stores: DataFrame, articles: DataFrame, sales: DataFrame,
     article_keys = bounded_broadcast(
         articles.select(strip_spaces("art_id").alias("k")).filter("k IS NOT NULL").distinct()
     )
-    sale_keys = sales.select(F.col("v_id").alias("k")).filter("k IS NOT NULL").distinct()
+    sold = sale_keys(sales, "k")
 
     orphan_store = (
         sales.join(store_keys, sales.t_id == store_keys.k, "left_anti")
         .agg(F.count(F.lit(1)).alias("orphan_store"))
     )
     flagged = (
-        lines.join(sale_keys.withColumn("has_sale", F.lit(True)), lines.v_id == sale_keys.k, "left")
+        lines.join(sold.withColumn("has_sale", F.lit(True)), lines.v_id == sold.k, "left")
         .drop("k")
         .join(article_keys.withColumn("has_article", F.lit(True)), lines.art_id == article_keys.k, "left")
     )
@@ -91,17 +93,17 @@ def control_checks_of(stores: DataFrame, articles: DataFrame, sales: DataFrame,
 def control_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Duplicate and NULL keys, blank required values and orphan references after cleaning.
 
-    Each clean table feeds several checks, so it is cleaned once and fixed with
-    a reliable checkpoint rather than deduplicated again for every check; the
-    four cleaning jobs run concurrently.
+    Each clean table feeds several checks, so it is cleaned once and the columns
+    checked are fixed with a reliable checkpoint rather than deduplicated again for
+    every check; the four cleaning jobs run concurrently.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     frames = [
-        trusted.clean_stores(spark, raw_dir),
-        trusted.clean_articles(spark, raw_dir),
-        trusted.clean_sales(spark, raw_dir),
-        trusted.clean_sale_lines(spark, raw_dir),
+        trusted.clean_stores(spark, raw_dir).select("t_id", "nom", "ubic"),
+        trusted.clean_articles(spark, raw_dir).select("art_id", "nom", "cat"),
+        trusted.clean_sales(spark, raw_dir).select("v_id", "t_id"),
+        trusted.clean_sale_lines(spark, raw_dir).select("det_id", "v_id", "art_id"),
     ]
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
         stores, articles, sales, lines = pool.map(lambda df: df.checkpoint(eager=True), frames)
@@ -162,8 +164,6 @@ def write_quarantine(rejects: DataFrame, trusted_path: str) -> DataFrame:
 def sales_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw sales rows that cleaning drops or changes, with the reason, written to the
     quarantine folder beside the trusted sales table and read back from there."""
-    from retail_lake.sources import fs
-
     trusted_path = f"{fs.work_dir(spark, 'trusted')}/{SALES.trusted_name}"
     return write_quarantine(sales_rejects_of(raw_table(spark, raw_dir, "venta")), trusted_path)
 
@@ -244,11 +244,11 @@ def sale_key_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def orphan_sale_lines_of(lines: DataFrame, sales: DataFrame, articles: DataFrame) -> DataFrame:
-    sale_keys = sales.select(F.col("v_id").alias("sale_key")).filter("sale_key IS NOT NULL").distinct()
+    sold = sale_keys(sales, "sale_key")
     article_keys = bounded_broadcast(
         articles.select(strip_spaces("art_id").alias("article_key")).filter("article_key IS NOT NULL").distinct()
     )
-    flagged = lines.join(sale_keys, lines.v_id == sale_keys.sale_key, "left").join(
+    flagged = lines.join(sold, lines.v_id == sold.sale_key, "left").join(
         article_keys, lines.art_id == article_keys.article_key, "left"
     )
     return flagged.select(
@@ -308,10 +308,16 @@ def reconcile_aggregates_of(sales: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def reconcile_aggregates(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Trusted sales against the store report, per store (sales cleaned once, then fixed
-    with a reliable checkpoint, since both sides read them)."""
+    """Trusted sales against the store report as the warehouse holds it, per store.
+
+    The sales are cleaned once, then fixed with a reliable checkpoint; the report is
+    loaded and read back, so a bad load shows up.
+    """
     sales = trusted.clean_sales(spark, raw_dir).checkpoint(eager=True)
-    return reconcile_aggregates_of(sales, reports.store_sales_report_of(sales, trusted.clean_stores(spark, raw_dir)))
+    report = reports.store_sales_report_of(sales, trusted.clean_stores(spark, raw_dir))
+    path = f"{fs.work_dir(spark, 'warehouse')}/{lake.REPORT_TABLE}"
+    loaded, _ = warehouse_load(report, lake.REPORT_TABLE, path)
+    return reconcile_aggregates_of(sales, loaded)
 
 
 # --------------------------------------------------------- digests and schemas
@@ -409,9 +415,16 @@ def changed_sales_partitions_of(before: DataFrame, after: DataFrame) -> DataFram
 
 
 def changed_sales_partitions(spark: SparkSession, raw_dir: str, run_date: dt.date = MERGE_RUN_DATE) -> DataFrame:
-    """Month partitions of trusted sales that the day's extract merge changes."""
+    """Month partitions of trusted sales that the day's extract merge changes.
+
+    The trusted table is written as before the merge, and only these months are rewritten.
+    """
     before, after = _before_after(spark, raw_dir, run_date)
-    return changed_sales_partitions_of(before, after)
+    path = f"{fs.work_dir(spark, 'trusted')}/{SALES.trusted_name}"
+    written = lake.write_trusted_sales_by_month(before, path)
+    changed = changed_sales_partitions_of(written.drop("month"), after).checkpoint(eager=True)
+    rewrite_changed_partitions(after, changed, path)
+    return changed
 
 
 def rewrite_changed_partitions(after: DataFrame, changed: DataFrame, path: str) -> None:
@@ -430,6 +443,7 @@ def rewrite_changed_partitions(after: DataFrame, changed: DataFrame, path: str)
     emptied = [r["month"] for r in changed.filter(F.col("rows_after") == 0).select("month").collect()]
     for month in emptied:
         after.limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/month={month}")
+    lake.write_split_receipts(after.sparkSession, path)
 
 
 # ------------------------------------------------------- results stated in SQL

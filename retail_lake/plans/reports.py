@@ -68,9 +68,13 @@ def lines_with_articles(lines: DataFrame, articles: DataFrame, how: str = "inner
     return lines.join(arts, lines.art_id == arts.article_key, how)
 
 
-def lines_with_sales(lines: DataFrame, sales: DataFrame, how: str = "inner") -> DataFrame:
-    """Lines with their unique clean sale's t_id and fecha (one shuffle of each side on v_id)."""
-    s = sales_by_key(sales).select("v_id", "t_id", "fecha")
+def lines_with_sales(lines: DataFrame, sales: DataFrame, how: str = "inner", colocated: bool = False) -> DataFrame:
+    """Lines with their unique clean sale's t_id and fecha.
+
+    Spark can split the join for a hot v_id; with ``colocated`` tables, bucketed on
+    v_id, it needs no shuffle instead.
+    """
+    s = sales_by_key(sales, colocated).select("v_id", "t_id", "fecha")
     return lines.join(s, "v_id", how)
 
 
@@ -132,24 +136,29 @@ def sales_kpis_store_category_month(spark: SparkSession, raw_dir: str) -> DataFr
     )
 
 
+def sales_of_month(sales: DataFrame, split: DataFrame, month: str) -> DataFrame:
+    """One month partition of the trusted sales, without sales that another month's sale outranks.
+
+    ``split`` lists the receipt keys with sales in several months
+    (:func:`retail_lake.operators.joins.split_receipts`), so no other partition is read.
+    """
+    elsewhere = split.where(F.col("sale_month") != month).select("v_id")
+    return sales.where(F.col("month") == month).drop("month").join(elsewhere, "v_id", "left_anti")
+
+
 def sales_kpis_filtered_of(
-    lines: DataFrame, sales: DataFrame, articles: DataFrame, category: str, month: str
+    lines: DataFrame, sales: DataFrame, articles: DataFrame, category: str, month: str, split: DataFrame | None = None
 ) -> DataFrame:
     """KPIs per store for one category (exact match) and one 'yyyy-MM' month.
 
-    A line's unique sale is chosen among that month's sales only; a receipt
-    key with clean sales in several months could therefore resolve
-    differently than over all months.  When ``sales`` is the month-partitioned
-    trusted table, the month filter
-    prunes every other partition at the scan.
+    Equals the matching rows of the KPIs over all months.  With ``split``, ``sales``
+    is the month-partitioned trusted table and only that month's partition is read.
     """
-    if "month" in sales.columns:
-        sales = sales.filter(F.col("month") == month).drop("month")
-    else:
-        sales = sales.filter(month_of("fecha") == month)
-    # The category is tested after each line's unique article is chosen.
-    joined = joined_lines(lines, sales, articles).filter(F.col("cat") == category)
-    return _kpis(joined, ["t_id"])
+    if split is not None:
+        sales = sales_of_month(sales, split, month)
+    # Month and category are tested after each line's unique sale and article are chosen.
+    joined = joined_lines(lines, sales, articles)
+    return _kpis(joined.filter((F.col("cat") == category) & (month_of("fecha") == month)), ["t_id"])
 
 
 def sales_kpis_filtered(spark: SparkSession, raw_dir: str, category: str = "ABARROTES",
@@ -159,13 +168,14 @@ def sales_kpis_filtered(spark: SparkSession, raw_dir: str, category: str = "ABAR
     Clean sales are first written as the month-partitioned trusted table,
     then read back with a partition filter.
     """
-    from retail_lake.plans.lake import write_trusted_sales_by_month
+    from retail_lake.plans.lake import read_split_receipts, write_trusted_sales_by_month
     from retail_lake.sources import fs
 
     path = f"{fs.work_dir(spark, 'trusted_sales')}/ventas"
     sales = write_trusted_sales_by_month(trusted.clean_sales(spark, raw_dir), path)
     return sales_kpis_filtered_of(
-        trusted.clean_sale_lines(spark, raw_dir), sales, trusted.clean_articles(spark, raw_dir), category, month
+        trusted.clean_sale_lines(spark, raw_dir), sales, trusted.clean_articles(spark, raw_dir), category, month,
+        read_split_receipts(spark, path),
     )
 
 

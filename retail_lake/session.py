@@ -29,6 +29,8 @@ def lake_conf(shuffle_partitions: int, checkpoint_dir: str | None = None) -> dic
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Split a hot receipt key even where the aggregate after the join then needs another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.adaptive.localShuffleReader.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": str(MAX_SPLIT_BYTES),

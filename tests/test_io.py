@@ -5,16 +5,17 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_lake.functions.dates import date_of_stamp, file_name, stamp_of
-from retail_lake.plans import ingest, lake
+from retail_lake.plans import ingest, lake, reports
 from retail_lake.sources import fs
 from retail_lake.sources.catalog import catalog_register
 from retail_lake.sources.csv import (SnapshotMissing, csv_scan, csv_snapshot_sink, dated_snapshot_scan,
                                      snapshot_path)
 from retail_lake.sources.jdbc import Split, jdbc_options, validate_table
 from retail_lake.sources.parquet import parquet_overwrite_sink
-from retail_lake.specs import ARTICLE_SCHEMA, ARTICLES, SALE_EXTRACT_SCHEMA, SALE_SCHEMA, SALES, SALES_KEYLESS, \
+from retail_lake.specs import ARTICLE_SCHEMA, ARTICLES, SALE_EXTRACT_SCHEMA, SALE_LINES, SALE_SCHEMA, SALES, SALES_KEYLESS, \
     STORE_SCHEMA, STORES
 from tests.conftest import assert_same_rows
 
@@ -312,3 +313,61 @@ def test_the_profile_of_an_empty_table_lists_its_columns(spark):
 
     got = required_value_profile_of(spark.createDataFrame([], STORE_SCHEMA), "tienda")
     assert_same_rows(got, [("tienda", c, 0, 0, 0, 0, 0) for c in ("t_id", "nom", "ubic")])
+
+
+def test_a_second_run_of_the_day_reaches_the_trusted_sales_and_the_report(spark, tmp_dir):
+    raw, lake_root, when = f"{tmp_dir}/raw", f"{tmp_dir}/lake", dt.datetime(2025, 1, 6, 9)
+    csv_snapshot_sink(spark.createDataFrame([("T1", "Uno", "Calle 1")], STORE_SCHEMA), raw, STORES, DAY)
+    csv_snapshot_sink(spark.createDataFrame([], ARTICLES.schema), raw, ARTICLES, DAY)
+    csv_snapshot_sink(spark.createDataFrame([], SALE_LINES.schema), raw, SALE_LINES, DAY)
+    runs = [(101, "V1", "10.00"), (102, "V2", "5.00")]
+    extracts = spark.createDataFrame(
+        [(v, "T1", when, Decimal(total), run, when) for run, v, total in runs],
+        "v_id string, t_id string, v_dt timestamp_ntz, total decimal(18,2), ext_id long, ext_ts timestamp_ntz",
+    )
+    lake.daily_lake_run(spark, raw, lake_root, DAY, extracts.where("ext_id = 101")).collect()
+    stores = {f.name for f in fs.list_dir(spark, f"{lake_root}/trusted/{STORES.trusted_name}")}
+    counts = {r[0]: r[2] for r in lake.daily_lake_run(spark, raw, lake_root, DAY, extracts).collect()}
+    assert counts[SALES.name] == 2
+    assert sorted(r.v_id for r in lake.read_trusted(spark, lake_root)[SALES.name].collect()) == ["V1", "V2"]
+    report = spark.read.parquet(f"{lake_root}/analytic/{lake.REPORT_TABLE}").first()
+    assert (report.n_sales, report.revenue) == (2, Decimal("15.00"))
+    assert {f.name for f in fs.list_dir(spark, f"{lake_root}/trusted/{STORES.trusted_name}")} == stores
+
+
+def test_one_month_of_kpis_equals_those_rows_of_all_months(spark, tmp_dir):
+    nov, dec = dt.datetime(2024, 11, 30, 9), dt.datetime(2024, 12, 1, 9)
+    sales = spark.createDataFrame(
+        [("V1", "T1", nov, Decimal("1.00")), ("V1", "T2", dec, Decimal("1.00")),  # counts in November
+         ("V2", "T2", nov, Decimal("1.00")), ("V2", "T1", dec, Decimal("1.00")),  # counts in December
+         ("V3", "T3", dec, Decimal("1.00")), (None, "T1", dec, Decimal("1.00"))],
+        "v_id string, t_id string, fecha timestamp_ntz, total decimal(18,2)",
+    )
+    lines = spark.createDataFrame(
+        [(f"L{i}", v, "A", "UND", Decimal(1), Decimal("2.00")) for i, v in enumerate(["V1", "V2", "V2", "V3"])],
+        "det_id string, v_id string, art_id string, m_und string, cant decimal(18,3), sub_tot decimal(18,2)",
+    )
+    articles = spark.createDataFrame([("A", "a", "C", None, None, None, None)], ARTICLES.schema)
+    table = lake.write_trusted_sales_by_month(sales, f"{tmp_dir}/ventas")
+    split = lake.read_split_receipts(spark, f"{tmp_dir}/ventas")
+    assert sorted(map(tuple, split.collect())) == [("V1", "2024-11"), ("V2", "2024-12")]
+    every = reports.sales_kpis(lines, sales, articles).where("month = '2024-12' AND cat = 'C'").drop("cat", "month")
+    pruned = reports.sales_kpis_filtered_of(lines, table, articles, "C", "2024-12", split)
+    whole = reports.sales_kpis_filtered_of(lines, sales, articles, "C", "2024-12")
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, every.collect()))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, every.collect()))
+    assert {r.t_id: r.n_lines for r in pruned.collect()} == {"T1": 2, "T3": 1}
+
+
+def test_reconciliation_shows_a_changed_row_of_the_loaded_table(spark, tmp_dir):
+    from retail_lake.plans.quality import reconcile_aggregates_of
+    from retail_lake.sources.catalog import warehouse_load
+
+    when = dt.datetime(2024, 5, 3, 10)
+    sales = spark.createDataFrame([("V1", "T1", when, Decimal("1.00")), ("V2", "T2", when, Decimal("2.00"))],
+                                  "v_id string, t_id string, fecha timestamp_ntz, total decimal(18,2)")
+    report = sales.groupBy("t_id").agg(F.count("*").alias("n_sales"), F.sum("total").alias("revenue"))
+    spoilt = report.withColumn("revenue", F.when(F.col("t_id") == "T2", F.lit(9)).otherwise(F.col("revenue")))
+    loaded, _ = warehouse_load(spoilt, "reconciled_report_test", f"{tmp_dir}/report")
+    diffs = {r.t_id: r.diff_total for r in reconcile_aggregates_of(sales, loaded).collect()}
+    assert abs(diffs["T2"]) == 7 and not diffs.get("T1")

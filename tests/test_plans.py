@@ -55,7 +55,7 @@ def test_bucketed_facts_join_without_shuffle(spark, small, tmp_dir):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = reports.lines_with_sales(lines, sales)
+        joined = reports.lines_with_sales(lines, sales, colocated=True)
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan
         assert "Exchange hashpartitioning" not in plan

@@ -36,3 +36,32 @@ def test_rejects_with_hot_null_key_and_copies(spark):
     })
     dropped = sum(n for (reason, _), n in rejects.items() if reason != "negative_total")
     assert len(rows) == clean_sales(raw).count() + dropped
+
+
+def test_spark_splits_the_join_of_a_hot_receipt_key(spark):
+    from pyspark.sql import functions as F
+
+    from retail_lake.plans.reports import lines_with_sales
+
+    settings = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        key = F.when(F.col("id") % 10 < 7, F.lit("V0")).otherwise(F.concat(F.lit("V"), F.col("id")))
+        lines = spark.range(0, 100_000, 1, 16).select(key.alias("v_id"), F.md5(F.col("id").cast("string")).alias("det_id"))
+        sales = spark.range(0, 100_000, 1, 4).select(
+            F.concat(F.lit("V"), F.col("id")).alias("v_id"), F.lit("T1").alias("t_id"),
+            F.lit(T).cast("timestamp_ntz").alias("fecha"), F.lit(1).cast("decimal(18,2)").alias("total"),
+        )
+        joined = lines_with_sales(lines, sales)
+        assert len(joined.collect()) == 100_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
