@@ -115,8 +115,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> np.ndarray:
             bucket = np.concatenate([grams[w] for w in words])
             weight = np.repeat(1 / (n * sizes[batch][row]), n).astype(np.float32)
             row = np.repeat(row, n)
-            mean = np.zeros((len(batch), DIMENSIONS), dtype=np.float32)
-            np.add.at(mean, row, vectors[bucket] * weight[:, None])
+            mean = np.add.reduceat(vectors[bucket] * weight[:, None], np.searchsorted(row, np.arange(len(batch))))
             logits = mean @ softmax + bias
             p = np.exp(logits - logits.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
@@ -127,9 +126,9 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> np.ndarray:
             b_seen += g_bias**2
             softmax -= 0.2 * g_soft / np.sqrt(s_seen)
             bias -= 0.2 * g_bias / np.sqrt(b_seen)
-            used, place = np.unique(bucket, return_inverse=True)
-            step = np.zeros((len(used), DIMENSIONS), dtype=np.float32)
-            np.add.at(step, place, to_mean[row] * weight[:, None])
+            by_bucket = np.argsort(bucket, kind="stable")
+            used, begins = np.unique(bucket[by_bucket], return_index=True)
+            step = np.add.reduceat((to_mean[row] * weight[:, None])[by_bucket], begins)
             vectors[used] -= RATE * step * useful[used]
     return np.append(vectors @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0]).astype(np.float32)
 
