@@ -146,15 +146,12 @@ def linked_groups(
 
 
 def shared_blocks(blocks: DataFrame) -> DataFrame:
-    """The rows (block, item) of blocks with two items at least.
+    """The rows (block, item) of blocks with two rows at least.
 
     One shuffle by block serves both the search for such blocks and the join with them.
     """
     dealt = blocks.repartition("block")
-    shared = (
-        dealt.groupBy("block").agg(F.min("item").alias("low"), F.max("item").alias("high"))
-        .where("low != high").select("block")
-    )
+    shared = dealt.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("block")
     return dealt.join(shared, "block").select("block", "item")
 
 
