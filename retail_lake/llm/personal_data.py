@@ -26,7 +26,6 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TOKEN = r"(?<![A-Za-z0-9._+/-])[A-Za-z._+/-]*+[0-9][A-Za-z0-9._+/-]*+"
 
 KINDS = ("email", "ip", "card", "phone", "id")
-TOKEN_DIGITS = 4  # fewer digits make no identifier
 MIN_INSTANCES = 3  # different identifiers that a pattern needs
 CONFIDENCE = 0.8
 TURNS = 3
@@ -84,17 +83,24 @@ def _written(spans: Column) -> Column:
 
 
 def _tokens(rows: DataFrame) -> DataFrame:
-    """Tokens that may be identifiers, with the words before them: (id, version, start, stop, token, known, patterns)."""
+    """Identifiers of known form and other tokens with a digit, with the words before them.
+
+    Columns: (id, version, start, stop, token, known, patterns).  A known one that begins
+    inside another teaches nothing, as the words before it are part of the other.
+    """
     text = F.col("text")
-    enough = lambda m: F.length(_digits(m)) >= TOKEN_DIGITS
-    placed = rows.select("id", "version", "text", "base", F.explode(_spans(text, TOKEN, 4, enough)).alias("s"))
+    covers = lambda b, at: (b["start"] < at) & (b["stop"] > at)
+    seeds = F.filter("base", lambda s: ~F.exists("base", lambda b: covers(b, s["start"])))
+    free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (b["stop"] > s["start"]))
+    others = F.filter(_spans(text, TOKEN, 4, lambda m: m.isNotNull()), free)
+    placed = rows.select("id", "version", "text", F.explode(F.concat(seeds, others)).alias("s"))
     before = F.expr("substring(text, greatest(1, s.start - 59), least(60, s.start))")
     near = F.filter(F.split(F.lower(before), r"\s+"), lambda w: w != "")
     last = F.element_at(near, -1)
     return placed.select(
         "id", "version", "s.start", "s.stop",
         F.expr("substring(text, s.start + 1, s.stop - s.start)").alias("token"),
-        F.exists("base", lambda b: (b["start"] < F.col("s.stop")) & (b["stop"] > F.col("s.start"))).alias("known"),
+        (F.col("s.kind") != 4).alias("known"),
         F.when(F.size(near) >= 2, F.array(last, F.concat_ws(" ", F.element_at(near, -2), last)))
         .when(F.size(near) == 1, F.array(last))
         .otherwise(F.array().cast("array<string>"))
@@ -154,7 +160,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         ).alias("base"),
     )
     base = fixed(rows.select("id", "version", "base"), "personal_data")
-    tokens = fixed(_tokens(rows.where(text.rlike(TOKEN))), "identifier_tokens")
+    tokens = fixed(_tokens(rows), "identifier_tokens")
     span = F.struct("start", F.lit(4).alias("kind"), "stop")
     more = (
         _discovered(tokens)
