@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lake.llm.groups import fixed, linked_groups, shared_blocks
+from retail_lake.llm.groups import CROWD, fixed, linked_groups, shared_blocks
 from retail_lake.llm.text import SHINGLE_WORDS, mixed, normal_word_hashes, run_hashes
 
 SIMILARITY = 0.8
@@ -87,38 +87,63 @@ def _jaccard(size: int):
     return jaccard
 
 
+def _similar(texts: pd.Series, size: int, similarity: float) -> np.ndarray:
+    """Which of the texts are similar to which, from counts of shared n-grams."""
+    sets = [_shingle_set(text, size) for text in texts]
+    lengths = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    _, gram, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = seen > 1
+    column = np.cumsum(common) - 1
+    keep = common[gram]
+    owner, gram = owner[keep], column[gram[keep]]
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], gram[order]
+    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(common.sum()), 4096):
+        a, b = np.searchsorted(gram, [start, start + 4096])
+        has = np.zeros((len(sets), 4096), dtype=np.float32)
+        has[owner[a:b], gram[a:b] - start] = 1
+        shared += has @ has.T
+    return shared >= similarity * (lengths[:, None] + lengths[None, :] - shared) - 1e-3
+
+
 def _crowd_links(size: int, similarity: float):
-    """Links between the groups of up to two parts of a block, from counts of shared n-grams."""
+    """Links between the groups of up to two parts of a block."""
 
     def links(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("item", ignore_index=True)
-        sets = [_shingle_set(text, size) for text in part["text"]]
-        lengths = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), lengths)
-        _, gram, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        common = seen > 1
-        column = np.cumsum(common) - 1
-        keep = common[gram]
-        owner, gram = owner[keep], column[gram[keep]]
-        order = np.argsort(gram, kind="stable")
-        owner, gram = owner[order], gram[order]
-        shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
-        for start in range(0, int(common.sum()), 4096):
-            a, b = np.searchsorted(gram, [start, start + 4096])
-            has = np.zeros((len(sets), 4096), dtype=np.float32)
-            has[owner[a:b], gram[a:b] - start] = 1
-            shared += has @ has.T
         root = pd.factorize(part["root"])[0]
-        similar = shared >= similarity * (lengths[:, None] + lengths[None, :] - shared) - 1e-3
+        similar = _similar(part["text"], size, similarity)
         i, j = np.nonzero(np.triu(similar & (root[:, None] != root[None, :]), 1))
         low, high = np.minimum(root[i], root[j]), np.maximum(root[i], root[j])
-        _, first = np.unique(low.astype(np.int64) * len(sets) + high, return_index=True)
+        _, first = np.unique(low.astype(np.int64) * len(part) + high, return_index=True)
         a, b = part["item"].to_numpy()[i[first]], part["item"].to_numpy()[j[first]]
         return pd.DataFrame({"a": np.where(a < b, a, b), "b": np.where(a < b, b, a)}, dtype=object)
 
     return links
 
 
+def _crowd_partners(size: int, similarity: float):
+    """How many similar texts each text has in one part of a block, or in the other of two parts.
+
+    A pair that shares several blocks counts in the one with the smallest hash.
+    """
+
+    def partners(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.drop_duplicates("item", ignore_index=True)
+        counted = _similar(part["text"], size, similarity)
+        np.fill_diagonal(counted, False)
+        if part["p"][0] != part["q"][0]:
+            own = part["own"].to_numpy()
+            counted &= own[:, None] != own[None, :]
+        for band in np.stack(part["bands"].to_numpy()).T:
+            counted &= ~((band[:, None] == band[None, :]) & (band < part["block"][0])[:, None])
+        return pd.DataFrame({"item": part["item"], "links": counted.sum(axis=1)})
+
+    return partners
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -137,8 +162,7 @@ def near_duplicate_groups(
     Returns ``id_col``, ``text_id`` (a digest that equal texts share), ``class_id``
     (the smallest id in the group; the document's own where nothing is similar),
     ``first`` (true for one row of each group) and ``n_links``: the other documents
-    with the same text plus the links recorded for the text.  In a large group the
-    links recorded connect all its texts; not every similar pair is listed.  NULL
+    with the same text plus the other texts that share a band and are similar.  NULL
     and wordless texts are alone in their class and have no links.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn(
@@ -169,20 +193,40 @@ def near_duplicate_groups(
             .select("a", "b")
         )
 
-    def verified_crowd(rows: DataFrame) -> DataFrame:
+    def in_parts(rows: DataFrame) -> DataFrame:
+        """Rows of blocks of n items, dealt so that any two items of a block meet in one (block, p, q)."""
         parts = F.ceil(F.col("n") / CROWD_PART).cast("int")
-        own = F.pmod(F.xxhash64("item"), parts).cast("int")
         return (
-            rows.select("block", "item", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-            .select("block", "item", "root", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+            rows.withColumn("own", F.pmod(F.xxhash64("item"), parts).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumns({"p": F.least("own", "other"), "q": F.greatest("own", "other")})
+            .drop("n", "other")
             .join(compared, "item")
-            .groupBy("block", "p", "q")
-            .applyInPandas(_crowd_links(size, similarity), "a binary, b binary")
         )
 
-    roots, links = linked_groups(blocks, verified, verified_crowd)
+    def verified_crowd(rows: DataFrame) -> DataFrame:
+        return in_parts(rows).groupBy("block", "p", "q").applyInPandas(_crowd_links(size, similarity), "a binary, b binary")
+
+    roots, _ = linked_groups(blocks, verified, verified_crowd)
+
+    # The search for groups skips pairs that are in one group already, so links are counted by themselves.
+    sizes = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
+    sized = fixed(blocks.join(sizes, "block").join(texts.select("item", "bands"), "item"))
+    few = sized.where(F.col("n") <= CROWD)
+    left = few.select("block", F.col("item").alias("a"), F.col("bands").alias("a_bands"))
+    right = few.select("block", F.col("item").alias("b"), F.col("bands").alias("b_bands"))
+    once = F.array_min(F.array_intersect("a_bands", "b_bands")) == F.col("block")
+    pairs = verified(left.join(right, "block").where("a < b").where(once).select("a", "b"))
+    crowded = (
+        in_parts(sized.where(F.col("n") > CROWD))
+        .groupBy("block", "p", "q")
+        .applyInPandas(_crowd_partners(size, similarity), "item binary, links long")
+    )
     degree = (
-        links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("links"))
+        pairs.select(F.explode(F.array("a", "b")).alias("item"), F.lit(1).cast("long").alias("links"))
+        .union(crowded)
+        .groupBy("item")
+        .agg(F.sum("links").alias("links"))
     )
     grouped = (
         texts.join(roots, "item", "left")
