@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from retail_lake.llm.text import NORMAL, word_spans
 
 SAMPLE = 1500  # labelled documents of each class that training may use
-SAMPLE_CHARS = 8_000  # longer documents take part in training with one stretch of this length
 THRESHOLD = 0.7
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 GRAMS = (3, 4, 5)
-PASSAGE = 50  # words averaged together
+WORD_BYTES = 64  # longer words, such as text without spaces, are cut into pieces
+PASSAGE = 12  # words averaged together
 EPOCHS = 12
 WARM_EPOCHS = 6  # these take any passages of a document, the others its most toxic one
 MIN_DOCUMENTS = 4  # n-grams of fewer training documents say nothing
@@ -40,12 +40,20 @@ def word_list(text: str | None) -> list[bytes]:
     data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), dtype=np.uint8)
     raw = data.tobytes()
     first, last = word_spans(data, NORMAL)
+    if len(first) and (last - first).max() > WORD_BYTES:
+        # Pieces overlap so that every n-gram lies in one.
+        step = WORD_BYTES - max(GRAMS) + 1
+        return [
+            raw[at : min(b, at + WORD_BYTES)]
+            for a, b in zip(first.tolist(), last.tolist())
+            for at in range(a, max(a + 1, b - max(GRAMS) + 1), step)
+        ]
     return [raw[a:b] for a, b in zip(first.tolist(), last.tolist())]
 
 
 def subwords(word: bytes) -> list[int]:
     """Buckets of a word and of its character n-grams, with its ends marked."""
-    marked = b"<" + word[:64] + b">"
+    marked = b"<" + word + b">"
     grams = [marked, *(marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1))]
     return [zlib.crc32(g) % BUCKETS for g in grams]
 
@@ -163,8 +171,8 @@ class Scorer:
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> np.ndarray:
     """Trains on at most ``SAMPLE`` labelled documents of each class, chosen by the hash of their id.
 
-    Documents without text, label or id take no part; with no labelled text at all the
-    model scores every text alike.
+    Their texts are read whole.  Documents without text, label or id take no part; with no
+    labelled text at all the model scores every text alike.
     """
     known = labels.select(id_col, F.col(label_col).cast("int").alias("__toxic")).where("__toxic in (0, 1)")
     counts = {r["__toxic"]: r["count"] for r in known.groupBy("__toxic").count().collect()}
@@ -176,21 +184,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         chosen = part if chosen is None else chosen.union(part)
     if chosen is None:
         return np.zeros(BUCKETS + 1, dtype=np.float32)
-    text = F.col(text_col)
-    # Passages come from one stretch of each document, anywhere in it.
-    start = F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.length(text) - SAMPLE_CHARS + 1)).cast("int") + 1
     rows = (
         docs.select(id_col, text_col).where(F.length(text_col) > 0)
         .join(F.broadcast(chosen), id_col)
-        .select("__toxic", F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64(id_col).alias("h"))
+        .select("__toxic", F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"))
         .toPandas()
         .sort_values(["h", "text"])
     )
     return train(rows["text"].tolist(), rows["__toxic"].tolist())
 
 
-def with_toxicity(docs: DataFrame, model: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, of every whole text; NULL and wordless texts score 0."""
+def with_toxicity(
+    docs: DataFrame, model: np.ndarray, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
+    """``docs`` with ``score_col``, from 0 to 1, of every whole text; NULL and wordless texts score 0.
+
+    A column of that name is replaced.  Equal texts score alike, whatever their other columns.
+    """
     numbers = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -199,7 +209,7 @@ def with_toxicity(docs: DataFrame, model: np.ndarray, text_col: str = "text") ->
         for texts in batches:
             yield pd.Series([scorer(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("score", score(text_col))
+    return docs.withColumn(score_col, score(text_col))
 
 
 def documents_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
