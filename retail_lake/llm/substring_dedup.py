@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_lake.llm.groups import fixed
 from retail_lake.llm.text import UNSPACED, run_hashes, word_hashes, word_spans
 
 WINDOW = 35
@@ -76,20 +77,19 @@ def _windows(window: int):
 
 def _kept(window: int):
     @F.pandas_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
-    def kept(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, starts in batches:
+    def kept(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, firsts, lasts in batches:
             rows = []
-            for text, repeated in zip(texts, starts):
+            for text, begin, end in zip(texts, firsts, lasts):
                 data = (text or "").encode("utf-8", "replace")
-                if repeated is None:
+                if begin is None:
                     parts = data.split()
                     rows.append((len(parts), 0, b" ".join(parts).decode("utf-8")))
                     continue
                 first, last = word_spans(np.frombuffer(data, dtype=np.uint8), UNSPACED)
                 change = np.zeros(len(first) + 1, dtype=np.int64)
-                at = np.asarray(repeated, dtype=np.int64)
-                np.add.at(change, at, 1)
-                np.add.at(change, at + window, -1)
+                np.add.at(change, np.asarray(begin, dtype=np.int64), 1)
+                np.add.at(change, np.asarray(end, dtype=np.int64) + window, -1)
                 stay = np.flatnonzero(np.cumsum(change[:-1]) == 0)
                 text_kept = b" ".join(data[a:b] for a, b in zip(first[stay].tolist(), last[stay].tolist()))
                 rows.append((len(first), len(first) - len(stay), text_kept.decode("utf-8")))
@@ -127,11 +127,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     starts = (
         found.join(counted, ["hash", "check"])
         .groupBy("of_id", "of_version")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
     )
-
-    left = rows.join(starts.hint("shuffle_hash"), same, "left")
-    return left.select(F.col("id").alias(id_col), _kept(window)("text", "starts").alias("k")).select(id_col, "k.*")
+    # Repeated windows that begin at neighbouring words make one stretch.  Few numbers are left of each
+    # document, and Spark sees from the written table whether it can spare the texts another shuffle.
+    begins = F.filter("starts", lambda start, i: (i == 0) | (F.get("starts", i - 1) != start - 1))
+    ends = F.filter("starts", lambda start, i: F.coalesce(F.get("starts", i + 1) != start + 1, F.lit(True)))
+    stretches = fixed(starts.select("of_id", "of_version", begins.alias("begins"), ends.alias("ends")), "repeated_windows")
+
+    left = rows.join(stretches, same, "left")
+    return left.select(F.col("id").alias(id_col), _kept(window)("text", "begins", "ends").alias("k")).select(id_col, "k.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
