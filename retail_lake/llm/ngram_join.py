@@ -161,7 +161,8 @@ def near_duplicate_groups(
 
     Returns ``id_col``, ``text_id`` (a digest that equal texts share), ``class_id``
     (the smallest id in the group; the document's own where nothing is similar),
-    ``first`` (true for one row of each group) and ``n_links``: the other documents
+    ``first`` (true for one id and text of each group, the smallest id first, NULL last; rows
+    that repeat both share it) and ``n_links``: the other documents
     with the same text plus the other texts that share a band and are similar.  NULL
     and wordless texts are alone in their class and have no links.
     """
@@ -236,14 +237,19 @@ def near_duplicate_groups(
             F.coalesce("root", "item").alias("root"), F.coalesce("links", F.lit(0)).alias("links"),
         )
     )
-    classes = grouped.groupBy("root").agg(F.min("low_id").alias("class_id"))
-    named = grouped.join(classes, "root").select("item", "copies", "n_bands", "links", "class_id")
+    leader = F.min(F.struct(F.col("low_id").isNull(), "low_id", "item"))
+    classes = grouped.groupBy("root").agg(leader.alias("leader"))
+    named = grouped.join(classes, "root").select(
+        "item", "copies", "n_bands", "links", F.col("leader.low_id").alias("class_id"),
+        (F.col("item") == F.col("leader.item")).alias("leads"),
+    )
     compared_rows = rows.select("id", "item").join(named, "item")
     alone = F.col("n_bands") == 0
     return compared_rows.select(
         F.col("id").alias(id_col),
         F.hex("item").alias("text_id"),
         F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        (alone | (F.col("leads") & F.col("id").eqNullSafe(F.col("class_id")))).alias("first"),
         F.when(alone, F.lit(0)).otherwise(F.col("copies") - 1 + F.col("links")).cast("long").alias("n_links"),
     )
 
