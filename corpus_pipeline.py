@@ -4,6 +4,10 @@ Each stage gets the documents that the stage before it kept, as Parquet, and its
 decisions take effect: toxic documents go, repeated lines go, one document of each
 group of near duplicates stays, documents that hold benchmark items go, and what is
 left is packed into sequences.
+
+Stages judge rows, not ids: rows that repeat an id, or have none, are documents of their
+own.  Documents without text pass every stage but the last, where they have no words to
+pack.  Further columns are kept as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -17,13 +21,20 @@ from retail_lake.llm.text import words
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold."""
+    """Documents that score below the toxicity threshold.
+
+    Those without text stay.  Equal texts share one fate.
+    """
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model).where(F.col("score") < toxicity.THRESHOLD).drop("score")
+    scored = toxicity.with_toxicity(docs, model, score_col=SCORE)
+    return scored.where(F.col(SCORE) < toxicity.THRESHOLD).drop(SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their repeated lines; those of which nothing else is left go."""
+    """Documents without their repeated lines; those of which nothing else is left go.
+
+    A line stays in the document with the smallest id.  Documents that had no words before stay.
+    """
     left = line_dedup.remove_repeated_lines(docs)
     emptied = (F.col("n_removed") > 0) & (F.size(words(F.col("text"))) == 0)
     return (
@@ -34,14 +45,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays.  Documents without words have no duplicates.
+    """
     found = ngram_join.near_duplicate_groups(docs).where("n_links > 0")
-    others = found.where("doc_id != class_id").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("__id"), "left_anti")
+    fates = fixed(
+        found.groupBy(F.col("doc_id").alias("__id"), F.col("text_id").alias("__text"))
+        .agg(F.bool_or("first").alias("__first"), F.count(F.lit(1)).alias("__n"))
+        .where("not __first or __n > 1"),
+        "duplicates",
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.upper(F.md5("text")) == F.col("__text"))
+    left = docs.join(fates, same, "left_anti")
+    repeated = fates.where("__first")
+    if not repeated.isEmpty():
+        left = left.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return left
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; those without text hold none."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return (
         decontamination.with_contamination(docs, items)
@@ -55,6 +79,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(docs)
 
 
+SCORE = "__toxicity"
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_repeated_lines),
