@@ -432,7 +432,7 @@ joined AS (
 _UNIQUE_PARENTS = "," + ",".join([_SALES_U, _ARTS_U, _STORES_U, _JOINED])
 
 
-def _with_joined(sql: str) -> str:
+def with_joined_parents(sql: str) -> str:
     return with_clean(_UNIQUE_PARENTS + sql, "clean_tienda", "clean_articulo", "clean_venta", "clean_detalle")
 
 
@@ -443,18 +443,18 @@ FROM (SELECT t_id, count(*) AS n_sales, count(total) AS n_valued,
       FROM clean_venta GROUP BY t_id) g
 JOIN stores_u st ON g.t_id = st.store_key""", "clean_tienda", "clean_venta")
 
-SALES_KPIS_STORE_CATEGORY_MONTH_SQL = _with_joined("""
+SALES_KPIS_STORE_CATEGORY_MONTH_SQL = with_joined_parents("""
 SELECT t_id, cat, strftime(fecha, '%Y-%m') AS month,
        CAST(sum(sub_tot) AS DECIMAL(28,2)) AS revenue, CAST(sum(cant) AS DECIMAL(28,3)) AS units,
        count(*) AS n_lines, count(DISTINCT v_id) AS n_sales
 FROM joined GROUP BY 1, 2, 3""")
 
-SALES_KPIS_FILTERED_SQL = _with_joined("""
+SALES_KPIS_FILTERED_SQL = with_joined_parents("""
 SELECT t_id, CAST(sum(sub_tot) AS DECIMAL(28,2)) AS revenue, CAST(sum(cant) AS DECIMAL(28,3)) AS units,
        count(*) AS n_lines, count(DISTINCT v_id) AS n_sales
 FROM joined WHERE cat = 'ABARROTES' AND strftime(fecha, '%Y-%m') = '2024-12' GROUP BY 1""")
 
-TOP_ARTICLES_BY_CATEGORY_SQL = _with_joined("""
+TOP_ARTICLES_BY_CATEGORY_SQL = with_joined_parents("""
 SELECT cat, art_id, nom, revenue, rnk FROM (
   SELECT cat, art_id, nom, revenue, CAST(rank() OVER (PARTITION BY cat ORDER BY revenue DESC) AS INTEGER) AS rnk
   FROM (SELECT a.cat, a.art_id, a.nom, CAST(sum(l.sub_tot) AS DECIMAL(28,2)) AS revenue
@@ -463,21 +463,21 @@ SELECT cat, art_id, nom, revenue, rnk FROM (
   WHERE revenue IS NOT NULL) y
 WHERE rnk <= 5""")
 
-CATEGORY_SHARE_BY_STORE_SQL = _with_joined("""
+CATEGORY_SHARE_BY_STORE_SQL = with_joined_parents("""
 SELECT t_id, cat, revenue,
        CASE WHEN sum(revenue) OVER (PARTITION BY t_id) <> 0
             THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY t_id) AS DOUBLE) END AS share
 FROM (SELECT t_id, cat, CAST(sum(sub_tot) AS DECIMAL(28,2)) AS revenue FROM joined GROUP BY 1, 2) x
 WHERE revenue IS NOT NULL""")
 
-BASKET_SIZE_DISTRIBUTION_SQL = _with_joined("""
+BASKET_SIZE_DISTRIBUTION_SQL = with_joined_parents("""
 SELECT n_lines, count(*) AS n_sales FROM (
   SELECT s.v_id, coalesce(c.n, 0) AS n_lines
   FROM (SELECT DISTINCT v_id FROM clean_venta) s
   LEFT JOIN (SELECT v_id, count(*) AS n FROM clean_detalle GROUP BY v_id) c ON s.v_id = c.v_id) x
 GROUP BY n_lines""")
 
-ENRICHED_SALE_LINES_SQL = _with_joined("""
+ENRICHED_SALE_LINES_SQL = with_joined_parents("""
 SELECT l.det_id, l.v_id, l.art_id, l.m_und, l.cant, l.sub_tot, s.t_id, s.fecha,
        st.nom AS store_nom, a.nom AS art_nom, a.cat, a.prec
 FROM clean_detalle l
