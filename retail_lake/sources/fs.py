@@ -18,6 +18,7 @@ class FileInfo:
     name: str
     size: int
     is_dir: bool
+    modified: int = 0
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,7 +61,7 @@ def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     out = []
     for st in fs.listStatus(p):
         sp = st.getPath()
-        out.append(FileInfo(sp.toString(), sp.getName(), int(st.getLen()), bool(st.isDirectory())))
+        out.append(FileInfo(sp.toString(), sp.getName(), int(st.getLen()), bool(st.isDirectory()), int(st.getModificationTime())))
     return out
 
 
@@ -74,7 +75,7 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
         return []
     st = fs.getFileStatus(p)
     if not st.isDirectory():
-        return [FileInfo(p.toString(), p.getName(), int(st.getLen()), False)]
+        return [FileInfo(p.toString(), p.getName(), int(st.getLen()), False, int(st.getModificationTime()))]
     return [
         f
         for f in list_dir(spark, path)

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tienda", "articulo", "venta", "detalle_venta", "ext_venta")
+TABLES = ("tienda", "articulo", "venta", "detalle_venta", "ext_venta", "corr_venta")
 
 
 @pytest.fixture(scope="session")

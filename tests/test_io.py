@@ -134,6 +134,31 @@ def test_extract_runs_resume_without_reapplying(spark, tmp_dir):
     assert ingest.applied_runs(spark, snapshot_path(tmp_dir, SALES, DAY)) == [101, 102]
 
 
+@pytest.mark.parametrize("spec", [SALES, SALES_KEYLESS])
+@pytest.mark.parametrize("existing", [True, False])
+def test_waiting_runs_merge_at_once_as_one_by_one(spark, tmp_dir, spec, existing):
+    sale = lambda v, total: (v, "T1", T1, Decimal(total))
+    runs = [
+        _extract(spark, [sale("V1", "1.00"), sale("V2", "1.00"), sale("V2", "1.00"), sale(None, "5.00")], 101),
+        _extract(spark, [sale("V2", "7.00"), sale("V3", "3.00"), sale("V3", "3.00"), sale("V3", "2.00")], 102),
+        _extract(spark, [sale("V3", "9.00"), sale(None, "4.00"), sale("V0", "1.00")], 103),
+    ]
+    all_runs = runs[0].unionByName(runs[1]).unionByName(runs[2])
+    roots = [f"{tmp_dir}/{name}" for name in ("at_once", "one_by_one")]
+    if existing:
+        old = _sales(spark, [sale("V0", "8.00"), sale("V9", "8.00"), sale("V9", "8.00")])
+        for root in roots:
+            ingest.ingest_snapshot(spark, old, root, spec, DAY)
+    results = ingest.apply_extract_runs(spark, all_runs, roots[0], spec, DAY, [101, 102, 103])
+    for run in (101, 102, 103):
+        ingest.apply_extract_runs(spark, all_runs, roots[1], spec, DAY, [run])
+    snapshots = [sorted(map(tuple, dated_snapshot_scan(spark, r, spec, DAY).collect()), key=repr) for r in roots]
+    assert snapshots[0] == snapshots[1]
+    assert [r.rows_extracted for r in results] == [4, 4, 3] and [r.written for r in results] == [False, False, True]
+    assert results[-1].rows_written == len(snapshots[0])
+    assert ingest.applied_runs(spark, snapshot_path(roots[0], spec, DAY)) == [101, 102, 103]
+
+
 def test_overwrite_leaves_no_trace(spark, tmp_dir):
     path = f"{tmp_dir}/tienda"
     parquet_overwrite_sink(spark.createDataFrame([("T1", "a", "b"), ("T2", "c", "d")], STORE_SCHEMA), path)
