@@ -144,6 +144,22 @@ def _clean_and_write(spark: SparkSession, raw_root: str, lake_root: str, spec: T
     return int(seen_in.get["n"]), int(seen_out.get["n"]), schema
 
 
+def write_store_report(spark: SparkSession, lake_root: str) -> tuple[int, int]:
+    """Build the store sales report from the trusted tables and replace the analytic table with it.
+
+    Returns the sales read and the rows written.
+    """
+    trusted_root = f"{lake_root.rstrip('/')}/trusted"
+    sales = spark.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(f"{trusted_root}/{SALES.trusted_name}")
+    stores = spark.read.parquet(f"{trusted_root}/{STORES.trusted_name}")
+    seen = Observation(f"report_in_{fs.unique_name('o')[-8:]}")
+    sales = sales.drop("month").observe(seen, F.count(F.lit(1)).alias("n"))
+    out = Observation(f"report_out_{fs.unique_name('o')[-8:]}")
+    report = store_sales_report_of(sales, stores).observe(out, F.count(F.lit(1)).alias("n"))
+    parquet_overwrite_sink(report, f"{lake_root.rstrip('/')}/analytic/{REPORT_TABLE}")
+    return int(seen.get["n"]), int(out.get["n"])
+
+
 def daily_lake_run(
     spark: SparkSession, raw_root: str, lake_root: str, run_date: dt.date, extracts: DataFrame,
     buckets: int | None = None,
@@ -192,17 +208,7 @@ def daily_lake_run(
         if done:
             counts[REPORT_TABLE] = done
         else:
-            trusted_root = f"{lake_root.rstrip('/')}/trusted"
-            sales = spark.read.schema(TRUSTED_SALES_BY_MONTH_SCHEMA).parquet(f"{trusted_root}/{SALES.trusted_name}")
-            stores = spark.read.parquet(f"{trusted_root}/{STORES.trusted_name}")
-            seen = Observation(f"report_in_{fs.unique_name('o')[-8:]}")
-            sales = sales.drop("month").observe(seen, F.count(F.lit(1)).alias("n"))
-            report = store_sales_report_of(sales, stores)
-            out = Observation(f"report_out_{fs.unique_name('o')[-8:]}")
-            parquet_overwrite_sink(
-                report.observe(out, F.count(F.lit(1)).alias("n")), f"{lake_root.rstrip('/')}/analytic/{REPORT_TABLE}"
-            )
-            counts[REPORT_TABLE] = (int(seen.get["n"]), int(out.get["n"]))
+            counts[REPORT_TABLE] = write_store_report(spark, lake_root)
             fs.write_text(spark, marker, json.dumps({"rows": counts[REPORT_TABLE], "runs": runs}))
     if missing:
         raise SnapshotMissing("; ".join(missing))
