@@ -22,7 +22,7 @@ from retail_lake.sources.catalog import save_bucketed
 from retail_lake.sources.catalog import warehouse_load as load_table
 from retail_lake.sources.csv import SnapshotMissing, dated_snapshot_scan, snapshot_path
 from retail_lake.sources.parquet import parquet_overwrite_sink, partitioned_parquet_sink
-from retail_lake.specs import ARTICLES, SALE_LINES, SALES, STORES, TRUSTED_SALE_SCHEMA, TableSpec
+from retail_lake.specs import ARTICLES, SALE_LINES, SALES, SPECS, STORES, TRUSTED_SALE_SCHEMA, TableSpec
 
 TRUSTED_SALES_BY_MONTH_SCHEMA = T.StructType(
     list(TRUSTED_SALE_SCHEMA.fields) + [T.StructField("month", T.StringType(), True)]
@@ -216,6 +216,31 @@ def daily_lake_run(
     return spark.createDataFrame(rows, "dataset string, rows_in bigint, rows_out bigint")
 
 
+def table_path(lake_root: str, dataset: str) -> str:
+    """Where the daily run keeps a dataset, named as in its result."""
+    root = lake_root.rstrip("/")
+    return f"{root}/analytic/{dataset}" if dataset == REPORT_TABLE else f"{root}/trusted/{SPECS[dataset].trusted_name}"
+
+
+def daily_lake_rerun(
+    spark: SparkSession, raw_root: str, lake_root: str, run_date: dt.date, extracts: DataFrame, later: DataFrame,
+) -> DataFrame:
+    """Run the day's job, and run it again once the ``later`` extract runs have arrived too.
+
+    Returns per dataset the rows it held after each run, and whether the second run replaced
+    its files.  Only the sales and the report depend on extracts; a dataset whose input
+    stayed the same keeps its files.
+    """
+    first = {r.dataset: r.rows_out for r in daily_lake_run(spark, raw_root, lake_root, run_date, extracts).collect()}
+    files = {name: fs.table_files(spark, table_path(lake_root, name)) for name in first}
+    second = daily_lake_run(spark, raw_root, lake_root, run_date, extracts.unionByName(later)).collect()
+    rows = [
+        (r.dataset, first[r.dataset], r.rows_out, files[r.dataset] != fs.table_files(spark, table_path(lake_root, r.dataset)))
+        for r in second
+    ]
+    return spark.createDataFrame(rows, "dataset string, rows_first bigint, rows_second bigint, rewritten boolean")
+
+
 # SQL (DuckDB dialect) stating the rows per month partition of the trusted sales.
 SALES_PARTITION_BY_MONTH_SQL = with_clean(
     "SELECT strftime(fecha, '%Y-%m') AS month, count(*) AS n_rows FROM clean_venta GROUP BY 1", "clean_venta"

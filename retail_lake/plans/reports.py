@@ -24,28 +24,37 @@ UNITS = "decimal(28,3)"
 # ---------------------------------------------------------------- store report
 
 
-def store_sales_report_of(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per known store with sales: name, address, sale counts, revenue, first and last sale.
-
-    ``sales`` and ``stores`` are the clean tables.  A store's key is its t_id
-    stripped of outer spaces; a sale belongs to the store whose key equals its
-    t_id exactly.  Sales are aggregated per t_id first (map-side combined, so a
-    store holding a large share of sales costs no more than any other), and the
-    small aggregate is joined to the unique stores.
-    """
-    per_store = sales.groupBy("t_id").agg(
+def store_totals(sales: DataFrame) -> DataFrame:
+    """Sale counts, revenue, first and last sale per t_id of the clean sales."""
+    return sales.groupBy("t_id").agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.count("total").alias("n_valued"),
         F.sum("total").cast(REVENUE).alias("revenue"),
         F.min("fecha").alias("first_sale"),
         F.max("fecha").alias("last_sale"),
     )
+
+
+def with_store_names(per_store: DataFrame, stores: DataFrame) -> DataFrame:
+    """The totals of known stores, with each store's name and address."""
     known = bounded_broadcast(stores_by_key(stores).select("store_key", "nom", "ubic"))
     return per_store.join(known, per_store.t_id == known.store_key, "inner").select(
         "t_id", "nom", "ubic", "n_sales", "n_valued", "revenue", "first_sale", "last_sale"
     )
 
 
+def store_sales_report_of(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per known store with sales: name, address, sale counts, revenue, first and last sale.
+
+    ``sales`` and ``stores`` are the clean tables.  A store's key is its t_id
+    stripped of outer spaces; a sale belongs to the store whose key equals its
+    t_id exactly.  Sales are aggregated per t_id first (map-side combined, so a
+    store holding a large share of sales costs no more than any other), and the
+    small aggregate is joined to the unique stores.
+    """
+    return with_store_names(store_totals(sales), stores)
+
+
 def store_sales_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The reporte_ventas_tienda table, from the cleaned raw sales and stores."""
     return store_sales_report_of(trusted.clean_sales(spark, raw_dir), trusted.clean_stores(spark, raw_dir))

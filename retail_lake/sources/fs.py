@@ -83,6 +83,15 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     ]
 
 
+def table_files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """Path, size and modification time of every data file of a table, partition folders included."""
+    found = {(f.path, f.size, f.modified) for f in data_files(spark, path)}
+    for f in list_dir(spark, path):
+        if f.is_dir and not f.name.startswith(("_", ".")):
+            found |= table_files(spark, f.path)
+    return found
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

@@ -31,14 +31,24 @@ from retail_lake.sources import fs
 from retail_lake.specs import SALE_EXTRACT_SCHEMA
 
 SALE_COLS = ["v_id", "t_id", "v_dt", "total"]
+SALE_FIELDS = "v_id string, t_id string, v_dt timestamp_ntz, total decimal(18,2)"
 REVENUE = "decimal(28,2)"
 BATCH = "batch_id"
 
 
 def land_extract_run(run: DataFrame, landing_dir: str, run_id: int) -> str:
-    """Land one extract run's rows as Parquet files in the landing folder."""
-    path = f"{landing_dir.rstrip('/')}/run_{run_id}"
-    run.select(*SALE_EXTRACT_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(path)
+    """Land one extract run's rows as Parquet files in the landing folder.
+
+    The files are written beside the landing folder and moved in together, so a stream
+    that is running never sees half a run.
+    """
+    spark, landing = run.sparkSession, landing_dir.rstrip("/")
+    path = f"{landing}/run_{run_id}"
+    if fs.exists(spark, path):
+        raise FileExistsError(f"extract run {run_id} has already landed at {path}")
+    incoming = f"{landing}_incoming/{fs.unique_name(f'run_{run_id}')}"
+    run.select(*SALE_EXTRACT_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(incoming)
+    fs.rename(spark, incoming, path)
     return path
 
 
@@ -70,6 +80,17 @@ def init_sales_table(base: DataFrame, table_dir: str) -> None:
     first.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/base")
 
 
+def newest_sales(batch: DataFrame) -> DataFrame:
+    """The row that counts for each v_id of a batch: from its latest run, first by t_id, v_dt, total."""
+    order = [F.col("ext_id").desc()] + ascending(["t_id", "v_dt", "total"])
+    return keep_first(batch.select(*SALE_COLS, "ext_id"), ["v_id"], order).drop("ext_id")
+
+
+def write_changes(sales: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Let ``sales`` override the sales table from batch ``batch_id`` on; a replay writes the same again."""
+    _write_batch(sales, f"{table_dir.rstrip('/')}/changes", batch_id)
+
+
 def start_sales_upsert(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Upsert each extract batch into the sales table by v_id as stored.
@@ -78,12 +99,9 @@ def start_sales_upsert(spark: SparkSession, landing_dir: str, checkpoint_dir: st
     counts, and of its rows the first by t_id, v_dt, total, NULLs last; later
     batches win over earlier ones and over the base.
     """
-    changes = f"{table_dir.rstrip('/')}/changes"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        order = [F.col("ext_id").desc()] + ascending(["t_id", "v_dt", "total"])
-        first = keep_first(batch.select(*SALE_COLS, "ext_id"), ["v_id"], order).drop("ext_id")
-        _write_batch(first, changes, batch_id)
+        write_changes(newest_sales(batch), table_dir, batch_id)
 
     writer = read_extract_stream(spark, landing_dir).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint_dir
@@ -91,12 +109,22 @@ def start_sales_upsert(spark: SparkSession, landing_dir: str, checkpoint_dir: st
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _latest_compaction(spark: SparkSession, table_dir: str) -> int | None:
+def _latest_compaction(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
     done = []
     for f in fs.list_dir(spark, f"{table_dir.rstrip('/')}/compacted"):
         if f.is_dir and f.name.startswith("upto=") and fs.exists(spark, f"{f.path}/_SUCCESS"):
             done.append(int(f.name[len("upto="):]))
-    return max(done) if done else None
+    return max((n for n in done if before is None or n < before), default=None)
+
+
+def _base_and_changes(spark: SparkSession, table_dir: str, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The newest complete version of the sales table, and the rows of the batches after it."""
+    root = table_dir.rstrip("/")
+    upto = _latest_compaction(spark, root, before)
+    folder, floor = (f"{root}/base", -1) if upto is None else (f"{root}/compacted/upto={upto}", upto)
+    base = spark.read.parquet(folder).withColumn(BATCH, F.lit(floor).cast("long"))
+    changes = _read_batches(spark, f"{root}/changes", SALE_FIELDS).filter(F.col(BATCH) > floor)
+    return base, changes if before is None else changes.filter(F.col(BATCH) < before)
 
 
 def read_sales_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -106,18 +134,25 @@ def read_sales_table(spark: SparkSession, table_dir: str) -> DataFrame:
     later batches override it by key; change folders already folded into the
     compacted version are pruned by their batch id.
     """
-    root = table_dir.rstrip("/")
-    upto = _latest_compaction(spark, root)
-    if upto is None:
-        base = spark.read.parquet(f"{root}/base").withColumn(BATCH, F.lit(-1).cast("long"))
-        floor = -1
-    else:
-        base = spark.read.parquet(f"{root}/compacted/upto={upto}").withColumn(BATCH, F.lit(upto).cast("long"))
-        floor = upto
-    changes = _read_batches(spark, f"{root}/changes",
-                            "v_id string, t_id string, v_dt timestamp_ntz, total decimal(18,2)")
-    both = base.unionByName(changes.filter(F.col(BATCH) > floor))
-    return keep_first(both, ["v_id"], [F.col(BATCH).desc()]).select(*SALE_COLS)
+    base, changes = _base_and_changes(spark, table_dir)
+    return keep_first(base.unionByName(changes), ["v_id"], [F.col(BATCH).desc()]).select(*SALE_COLS)
+
+
+def sales_table_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
+    """The sales table as batch ``batch_id`` finds it, for looking up a small part of it.
+
+    The changed keys are few next to the whole table, so they are sent to it (size checked)
+    and its rows are not shuffled.  Later batches do not show, so a replay sees the same.
+    """
+    base, changes = _base_and_changes(spark, table_dir, batch_id)
+    latest = keep_first(changes, ["v_id"], [F.col(BATCH).desc()])
+    return with_keys_of(base, latest, "left_anti").unionByName(latest).select(*SALE_COLS)
+
+
+def with_keys_of(sales: DataFrame, other: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``sales`` whose v_id is in ``other`` (or is not, with a left anti join); NULL is a key like any other."""
+    keys = bounded_broadcast(other.select(F.col("v_id").alias("other_id")))
+    return sales.join(keys, F.col("v_id").eqNullSafe(F.col("other_id")), how)
 
 
 def compact_sales_table(spark: SparkSession, table_dir: str) -> int | None:
@@ -129,8 +164,7 @@ def compact_sales_table(spark: SparkSession, table_dir: str) -> int | None:
     to fold.
     """
     root = table_dir.rstrip("/")
-    changes = _read_batches(spark, f"{root}/changes",
-                            "v_id string, t_id string, v_dt timestamp_ntz, total decimal(18,2)")
+    changes = _read_batches(spark, f"{root}/changes", SALE_FIELDS)
     last = changes.agg(F.max(BATCH)).first()[0]
     if last is None or last == _latest_compaction(spark, root):
         return None
