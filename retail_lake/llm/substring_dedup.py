@@ -110,11 +110,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept``; texts shorter than a window are kept whole; rows with equal or NULL
     ids are separate documents.  Other columns are ignored.
     """
+    # Two hashes stand for a row.  They are never NULL, so grouping and joining by them share a shuffle.
+    # The texts are shuffled once for both joins, so the hash of the id is taken after the shuffle.
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn(
         "version", F.xxhash64("text")
     )
-    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
-    of = [F.col("id").alias("of_id"), F.col("version").alias("of_version")]
+    same = (F.xxhash64("id") == F.col("of_id")) & (F.col("version") == F.col("of_version"))
+    of = [F.xxhash64("id").alias("of_id"), F.col("version").alias("of_version")]
 
     anchors = rows.select(*of, F.explode(_anchors(window)("text")).alias("anchor"))
     again = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
@@ -123,7 +125,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = rows.join(marked.hint("shuffle_hash"), same).select(
         *of, _windows(window)("text", "anchors").alias("w")
     ).select("of_id", "of_version", F.inline(F.arrays_zip("w.start", "w.hash", "w.check")))
-    counted = found.groupBy("hash", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # Both the count and the join read this one shuffle of the windows.  Spark shares it only if
+    # both need every column; so the count also compares where a window's first and last copies are.
+    found = found.repartition("hash", "check")
+    place = F.struct("of_id", "of_version", "start")
+    counted = (
+        found.groupBy("hash", "check")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
+        .where("n > 1 OR low != high")
+        .select("hash", "check")
+    )
     starts = (
         found.join(counted, ["hash", "check"])
         .groupBy("of_id", "of_version")
