@@ -32,7 +32,8 @@ def _folder(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/store_totals"
 
 
-def _latest_totals(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+def latest_totals(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """Each store's totals, known store or not, as of the last batch (or the last one below ``before``)."""
     totals = st._read_batches(spark, _folder(table_dir), TOTALS)
     if before is not None:
         totals = totals.filter(F.col(st.BATCH) < before)
@@ -71,7 +72,7 @@ def apply_to_store_report(batch: DataFrame, batch_id: int, table_dir: str) -> No
     new = spark.read.schema(st.SALE_FIELDS).parquet(f"{table_dir.rstrip('/')}/changes/{st.BATCH}={batch_id}")
     old = st.with_keys_of(st.sales_table_before(spark, table_dir, batch_id), new)
 
-    known = _latest_totals(spark, table_dir, batch_id)
+    known = latest_totals(spark, table_dir, batch_id)
     first_gone = (F.col("lost_first") <= F.col("first_sale")) & ~(F.col("new_first") <= F.col("first_sale")).eqNullSafe(True)
     last_gone = (F.col("lost_last") >= F.col("last_sale")) & ~(F.col("new_last") >= F.col("last_sale")).eqNullSafe(True)
     stores = _changes_by_store(old, new).join(known, "t_id", "left").select(
@@ -113,4 +114,4 @@ def start_store_report(spark: SparkSession, landing_dir: str, checkpoint_dir: st
 
 def read_store_report(spark: SparkSession, table_dir: str, stores: DataFrame) -> DataFrame:
     """The store sales report as of the last applied batch; ``stores`` are the clean stores."""
-    return with_store_names(_latest_totals(spark, table_dir).where("n_sales > 0"), stores)
+    return with_store_names(latest_totals(spark, table_dir).where("n_sales > 0"), stores)
