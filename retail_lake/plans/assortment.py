@@ -129,6 +129,47 @@ SELECT art_id, cat, nom, revenue, cum_revenue,
 FROM ranked""")
 
 
+# -------------------------------------------------------- category spellings
+
+# Every kind of white space, no-break spaces included.
+WHITE_SPACE = r"[\t-\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def category_spelling_map_of(lines: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each spelling of a category with the one that most articles use, its articles and its revenue.
+
+    Spellings belong together if they differ only in case and white space.  Of equally
+    frequent ones the first by code points is chosen.  Lines are added up per article before
+    they meet the articles, so one article on many lines costs no more than any other.
+    """
+    known = articles_by_key(articles).where("article_key is not null").select("article_key", "cat")
+    sold = lines.groupBy("art_id").agg(F.sum("sub_tot").alias("revenue"))
+    spellings = (
+        known.join(sold, known.article_key == sold.art_id, "left")
+        .groupBy("cat")
+        .agg(F.count(F.lit(1)).alias("n_articles"), F.sum("revenue").cast(REVENUE).alias("revenue"))
+    )
+    meaning = F.trim(F.regexp_replace(F.lower("cat"), WHITE_SPACE, " "))
+    by_use = Window.partitionBy(meaning).orderBy(F.desc("n_articles"), "cat")
+    return spellings.select("cat", F.first("cat").over(by_use).alias("category"), "n_articles", "revenue")
+
+
+def category_spelling_map(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The spellings of each article category, mapped to one."""
+    return category_spelling_map_of(trusted.clean_sale_lines(spark, raw_dir), trusted.clean_articles(spark, raw_dir))
+
+
+CATEGORY_SPELLING_MAP_SQL = with_joined_parents(f"""
+, sold AS (SELECT art_id, sum(sub_tot) AS revenue FROM clean_detalle GROUP BY art_id),
+spellings AS (
+  SELECT a.cat, count(*) AS n_articles, CAST(sum(s.revenue) AS DECIMAL(28,2)) AS revenue
+  FROM arts_u a LEFT JOIN sold s ON s.art_id = a.article_key WHERE a.article_key IS NOT NULL GROUP BY a.cat)
+SELECT cat, first_value(cat) OVER (
+         PARTITION BY trim(regexp_replace(lower(cat), '{WHITE_SPACE}', ' ', 'g'), ' ') ORDER BY n_articles DESC, cat
+       ) AS category, n_articles, revenue
+FROM spellings""")
+
+
 # ------------------------------------------------------------- days of stock
 
 

@@ -100,3 +100,20 @@ def test_sales_are_split_by_every_column(spark, folder, request):
     assert totals == {c: sales.count() for c in ("v_id", "t_id", "v_dt", "total")}
     for column in totals:
         _check_ranges(sales, column)
+
+
+def test_spellings_of_a_category_meet_in_the_most_used(spark):
+    # Made-up spellings: case and white space don't matter, accents do.
+    cats = ["Pan", "PAN", "PAN ", "pan ", "Pan\tdulce", "pan  dulce", "Pán", "", " \n"]
+    articles = spark.createDataFrame(
+        [(f"A{i}", f"n{i}", c, None, None, None, None) for i, c in enumerate([*cats, "PAN"])] + [(None, "n", "PAN", *[None] * 4)],
+        "art_id string, nom string, cat string, prec decimal(18,2), stock bigint, fcre timestamp_ntz, fmod timestamp_ntz",
+    )
+    lines = spark.createDataFrame([("A1", Decimal(2)), ("A9", Decimal(3)), ("A6", None), ("A77", Decimal(9))],
+                                  "art_id string, sub_tot decimal(18,2)")
+    got = {r.cat: (r.category, r.n_articles, r.revenue) for r in assortment.category_spelling_map_of(lines, articles).collect()}
+    assert got == {
+        "Pan": ("PAN", 1, None), "PAN": ("PAN", 2, Decimal(5)), "PAN ": ("PAN", 1, None), "pan ": ("PAN", 1, None),
+        "Pan\tdulce": ("Pan\tdulce", 1, None), "pan  dulce": ("Pan\tdulce", 1, None), "Pán": ("Pán", 1, None),
+        "": ("", 1, None), " \n": ("", 1, None),
+    }
