@@ -13,6 +13,7 @@ does; a few toxic words in a long text are not averaged away.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,6 +64,12 @@ def _passages(words: list, size: int) -> list[tuple[int, int]]:
     return [(a, min(len(words), a + size)) for a in range(0, max(1, len(words) - size // 2), size // 2)]
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs of an array, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
 def train(texts: list[str], toxic: list[int], seed: int = 7) -> np.ndarray:
     """Fits vectors and softmax; returns what each n-gram bucket adds, and the bias at the end.
 
@@ -71,26 +78,28 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> np.ndarray:
     """
     rng = np.random.default_rng(seed)
     known: dict[bytes, int] = {}
-    grams: list[np.ndarray] = []
-    spots, owner, words_of = [], [], []
+    # One flat array each for the n-grams of all words and for the words of all passages: an array
+    # object per word or passage would take several times the memory.
+    flat, lengths = array("i"), array("i")
+    owner, all_words, sizes = array("i"), array("i"), array("i")
     for doc, text in enumerate(texts):
-        ids = []
+        ids = array("i")
         for word in word_list(text):
             if word not in known:
-                known[word] = len(grams)
-                grams.append(np.array(subwords(word), dtype=np.int64))
+                known[word] = len(lengths)
+                grams = subwords(word)
+                flat.extend(grams)
+                lengths.append(len(grams))
             ids.append(known[word])
         for a, b in _passages(ids, PASSAGE):
             if b > a:
                 owner.append(doc)
-                words_of.append(np.array(ids[a:b]))
-    lengths = np.array([len(g) for g in grams])
-    flat = np.concatenate(grams) if grams else np.empty(0, dtype=np.int64)
-    starts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-    owner = np.array(owner, dtype=np.int64)
-    sizes = np.array([len(w) for w in words_of])
-    all_words = np.concatenate(words_of) if words_of else np.empty(0, dtype=np.int64)
-    firsts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+                all_words.extend(ids[a:b])
+                sizes.append(b - a)
+    del known
+    flat, lengths, owner, all_words, sizes = (np.array(x, dtype=np.int32) for x in (flat, lengths, owner, all_words, sizes))
+    starts = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    firsts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     labels = np.asarray(toxic)
 
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -103,7 +112,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> np.ndarray:
     for doc in np.unique(owner):
         a, b = np.searchsorted(owner, [doc, doc + 1])
         own = np.unique(all_words[firsts[a] : firsts[b]])
-        seen[np.unique(np.concatenate([grams[w] for w in own]))] += 1
+        seen[np.unique(flat[_runs(starts[own], lengths[own])])] += 1
     useful = (seen >= MIN_DOCUMENTS).astype(np.float32)[:, None]
     vectors *= useful
 
@@ -117,10 +126,10 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> np.ndarray:
         rng.shuffle(top)
         for at in range(0, len(top), 32):
             batch = top[at : at + 32]
-            words = np.concatenate([words_of[p] for p in batch])
+            words = all_words[_runs(firsts[batch], sizes[batch])]
             row = np.repeat(np.arange(len(batch)), sizes[batch])
             n = lengths[words]
-            bucket = np.concatenate([grams[w] for w in words])
+            bucket = flat[_runs(starts[words], n)]
             weight = np.repeat(1 / (n * sizes[batch][row]), n).astype(np.float32)
             row = np.repeat(row, n)
             mean = np.add.reduceat(vectors[bucket] * weight[:, None], np.searchsorted(row, np.arange(len(batch))))
