@@ -176,18 +176,14 @@ def required_value_profile_of(df: DataFrame, table: str) -> DataFrame:
 
     The table is unpivoted to (column, value) and counted per distinct value
     first, so a column with few values (or one very common value) shrinks on the
-    map side before the per-column totals.
+    map side before the per-column totals.  Each distinct value is held in memory with
+    no more than its column's position.
     """
-    text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    text_cols = [i for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, T.StringType)]
     cells = F.explode(
         F.array(
             *[
-                F.struct(
-                    F.lit(i).alias("pos"),
-                    F.lit(c).alias("column_name"),
-                    F.col(c).cast("string").alias("value"),
-                    F.lit(c in text_cols).alias("is_text"),
-                )
+                F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("value"))
                 for i, c in enumerate(df.columns)
             ]
         )
@@ -195,11 +191,11 @@ def required_value_profile_of(df: DataFrame, table: str) -> DataFrame:
     per_value = (
         df.select(cells.alias("cell"))
         .select("cell.*")
-        .groupBy("pos", "column_name", "is_text", "value")
+        .groupBy("pos", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    text = F.col("is_text") & F.col("value").isNotNull()
-    totals = per_value.groupBy("pos", "column_name").agg(
+    text = F.col("pos").isin(text_cols) & F.col("value").isNotNull()
+    totals = per_value.groupBy("pos").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
         F.coalesce(F.sum(F.when(text & is_blank("value"), F.col("n"))), F.lit(0)).cast("long").alias("n_blank"),
@@ -209,7 +205,7 @@ def required_value_profile_of(df: DataFrame, table: str) -> DataFrame:
     # Every column is listed, with zeros when the table has no rows.
     listed = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "pos int, column_name string")
     counts = ("n_rows", "n_null", "n_blank", "n_padded", "n_distinct")
-    return listed.join(totals, ["pos", "column_name"], "left").select(
+    return listed.join(totals, "pos", "left").select(
         F.lit(table).alias("table_name"), "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
     )
 

@@ -1,6 +1,8 @@
 """Physical plan shape: one shuffle per cleaning job, pushed-down filters, broadcast dimensions, no Python UDFs."""
 
-from retail_lake.plans import reports, trusted
+import re
+
+from retail_lake.plans import quality, reports, trusted
 
 
 def _plan(df):
@@ -64,3 +66,11 @@ def test_bucketed_facts_join_without_shuffle(spark, small, tmp_dir):
             map(tuple, expected.collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_profile_groups_values_by_position_only(spark):
+    df = spark.createDataFrame([("a", 1), (" a", None)], "name string, n long")
+    profile = quality.required_value_profile_of(df, "t")
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[pos#\d+, value#\d+\]", plan)
+    assert sorted(map(tuple, profile.collect())) == [("t", "n", 2, 1, 0, 0, 1), ("t", "name", 2, 0, 0, 1, 2)]
