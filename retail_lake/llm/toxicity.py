@@ -181,7 +181,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Trains on at most ``SAMPLE`` labelled documents of each class, chosen by the hash of their id.
 
     Their texts are read whole.  Documents without text, label or id take no part; with no
-    labelled text at all the model scores every text alike.
+    labelled text at all the model scores every text alike.  One task trains on the sample,
+    so neither its texts nor what training needs take memory beside the scheduler's.
     """
     known = labels.select(id_col, F.col(label_col).cast("int").alias("__toxic")).where("__toxic in (0, 1)")
     counts = {r["__toxic"]: r["count"] for r in known.groupBy("__toxic").count().collect()}
@@ -197,10 +198,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         docs.select(id_col, text_col).where(F.length(text_col) > 0)
         .join(F.broadcast(chosen), id_col)
         .select("__toxic", F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"))
-        .toPandas()
-        .sort_values(["h", "text"])
     )
-    return train(rows["text"].tolist(), rows["__toxic"].tolist())
+
+    def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = sorted((r for rows in batches for r in zip(rows["h"], rows["text"], rows["__toxic"])), key=lambda r: r[:2])
+        yield pd.DataFrame({"model": [train([r[1] for r in sample], [int(r[2]) for r in sample]).tobytes()]})
+
+    model = rows.repartition(1).mapInPandas(trained, "model binary").collect()[0]["model"]
+    return np.frombuffer(model, dtype=np.float32)
 
 
 def with_toxicity(
